@@ -18,3 +18,11 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python tasks (pandas UDFs, mapInPandas) receive the engine's code by value,
+# so executors need not have the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

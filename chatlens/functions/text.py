@@ -22,7 +22,7 @@ __all__ = [
 JAVA_WS = r"[ \t\n\x0B\f\r]"
 #: Whitespace in the Unicode sense (White_Space property), for word and token rules.
 UNICODE_WS = (r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-              r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+              r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{1C}-\x{1F}]")
 
 #: A speaker turn: ``[Agent (name)]# text`` or ``[User (name)]# text``.  The
 #: pattern is a look-ahead so that every ``[`` is tried on its own and

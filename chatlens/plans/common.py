@@ -7,10 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from chatlens.session import scratch_path
 from chatlens.sources.sinks import materialize
 
+#: Tables of raw text whose rows carry the expensive per-row work (regular
+#: expressions over whole chats and documents).
+TEXT_TABLES = {"transcripts", "transcript_lines", "faq_lines", "adhoc_lines", "sentence_lines"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster when it arrives in fewer splits than cores.
+
+    Large inputs already arrive in many splits and are left alone; a small
+    file holding a single row group would otherwise put all of its
+    CPU-heavy text work on one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The input table ``name`` of a tables folder."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in TEXT_TABLES else df
 
 
 def store(spark: SparkSession, df: DataFrame, name: str, out: str | None = None) -> DataFrame:
