@@ -115,3 +115,44 @@ def lemma_frequencies_of(sentences: DataFrame) -> DataFrame:
 
 def imported_lemma_frequencies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lemma_frequencies_of(imported_sentences(spark, tables_dir))
+
+
+# --- reference SQL (DuckDB, over the tables registered as views) ----------------------
+
+def _fields_sql(table_name: str) -> str:
+    return (f"SELECT path, line_no, string_split(regexp_replace(line, '\\t+$', ''), chr(9)) AS f "
+            f"FROM {table_name}")
+
+
+DROP_BLANK_LINES_SQL = "SELECT path, line_no, line FROM transcript_lines WHERE NOT regexp_full_match(line, ' *')"
+
+TRANSCRIPT_CORPUS_SQL = f"""
+    SELECT path, line_no, f[1] AS id, f[5] AS text FROM ({_fields_sql('transcript_lines')})
+    WHERE len(f) >= 5 AND f[1] <> '' AND f[5] <> ''"""
+
+FAQ_CORPUS_SQL = f"""
+    SELECT path, line_no, f[1] AS id, f[2] AS question, f[3] AS answer, f[2] || ' >>> ' || f[3] AS text
+    FROM ({_fields_sql('faq_lines')}) WHERE len(f) = 3 AND f[3] <> ''"""
+
+ADHOC_CORPUS_SQL = f"""
+    SELECT path, line_no, f[1] AS id, f[2] AS text FROM ({_fields_sql('adhoc_lines')})
+    WHERE len(f) >= 2 AND f[1] <> '' AND f[2] <> ''"""
+
+ADHOC_CORPUS_STRICT_SQL = f"""
+    SELECT path, line_no, f[1] AS id, f[2] AS text FROM ({_fields_sql('adhoc_lines')})
+    WHERE len(f) = 2 AND f[1] <> '' AND f[2] <> ''"""
+
+STOPWORD_SET_SQL = "SELECT DISTINCT word FROM stopword_lines"
+
+STRIP_MARKUP_SQL = f"""
+    SELECT path, line_no, id, regexp_replace(text, '<[\\p{{L}}/!?][^>]*>', ' ', 'g') AS text
+    FROM ({ADHOC_CORPUS_SQL})"""
+
+_UWS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{1C}-\x{1F}]"
+
+FAQ_DUPLICATES_SQL = f"""
+    WITH k AS (SELECT regexp_replace(regexp_replace(lower(question), '^{_UWS}+|{_UWS}+$', '', 'g'),
+                                     '{_UWS}+', ' ', 'g') AS question, id
+               FROM ({FAQ_CORPUS_SQL}))
+    SELECT question, count(*) AS n_rows, list_sort(list(DISTINCT id)) AS ids FROM k
+    WHERE question <> '' GROUP BY question HAVING count(*) > 1"""

@@ -133,3 +133,55 @@ def similar_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def concept_rows(df: DataFrame) -> DataFrame:
     return df.select(F.col("concept").cast("int"), "rank", "term", "weight")
+
+
+# --- reference SQL (DuckDB, over the tables registered as views) ----------------------
+
+def lemma_bags_sql(docs_sql: str) -> str:
+    """Lemma lists of ``(path, line_no, id, text)`` documents, by the rules of :func:`lemma_bags`."""
+    return f"""
+    WITH d AS ({docs_sql}),
+    w AS (SELECT path, line_no, id, unnest(ws) AS word, unnest(generate_series(1, len(ws))) AS pos
+          FROM (SELECT *, regexp_extract_all(text, '\\p{{L}}+') AS ws FROM d)),
+    lex AS (SELECT token, min(lemma) AS lemma FROM lexicon GROUP BY token),
+    l AS (SELECT w.*, coalesce(lex.lemma, w.word) AS lemma FROM w LEFT JOIN lex ON lex.token = w.word),
+    k AS (SELECT path, line_no, list(lower(lemma) ORDER BY pos) AS terms FROM l
+          WHERE length(lemma) > 2 AND regexp_full_match(lemma, '\\p{{L}}+')
+            AND lemma NOT IN (SELECT word FROM stopword_lines)
+          GROUP BY path, line_no)
+    SELECT d.path, d.line_no, d.id, coalesce(k.terms, CAST([] AS VARCHAR[])) AS terms
+    FROM d LEFT JOIN k USING (path, line_no)"""
+
+
+def _adhoc_docs_sql() -> str:
+    from chatlens.plans.corpus import STRIP_MARKUP_SQL
+    return STRIP_MARKUP_SQL
+
+
+LEMMA_BAGS_SQL = lemma_bags_sql(_adhoc_docs_sql())
+
+
+def vocabulary_sql(bags_sql: str, col: str, size: int, min_df: int) -> str:
+    return f"""
+    WITH b AS ({bags_sql}),
+    t AS (SELECT path, line_no, unnest({col}) AS term FROM b),
+    s AS (SELECT term, count(*) AS tf, count(DISTINCT (path, line_no)) AS df FROM t GROUP BY term)
+    SELECT CAST(row_number() OVER (ORDER BY tf DESC, term) - 1 AS INTEGER) AS term_id, term, tf, df
+    FROM s WHERE df >= {min_df} ORDER BY tf DESC, term LIMIT {size}"""
+
+
+LSA_VOCABULARY_SQL = vocabulary_sql(LEMMA_BAGS_SQL, "terms", VOCAB_SIZE, MIN_DF)
+
+DOCUMENT_TERM_COUNTS_SQL = f"""
+    WITH b AS ({LEMMA_BAGS_SQL}), v AS ({LSA_VOCABULARY_SQL}),
+    t AS (SELECT path, line_no, id, unnest(terms) AS term FROM b)
+    SELECT path, line_no, id, term, count(*) AS n FROM t WHERE term IN (SELECT term FROM v)
+    GROUP BY path, line_no, id, term"""
+
+TERM_IDF_SQL = f"""
+    WITH v AS ({LSA_VOCABULARY_SQL}), n AS (SELECT count(*) AS n FROM ({LEMMA_BAGS_SQL}))
+    SELECT term_id, term, ln((n.n + 1.0) / (df + 1.0)) AS idf FROM v, n"""
+
+DOCUMENT_TFIDF_SQL = f"""
+    SELECT c.path, c.line_no, c.id, c.term, c.n * i.idf AS tfidf
+    FROM ({DOCUMENT_TERM_COUNTS_SQL}) c JOIN ({TERM_IDF_SQL}) i USING (term)"""
