@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 __all__ = [
-    "JAVA_WS", "UNICODE_WS", "TURN_PATTERN", "UUID_PATTERN", "EXPORT_DATE_PATTERN",
+    "JAVA_WS", "UNICODE_WS", "TURN_PATTERN", "TURN_SPAN_PATTERN", "TURN_PARTS_PATTERN", "UUID_PATTERN", "EXPORT_DATE_PATTERN",
     "TAG_PATTERN", "col_of", "strip_trailing_tabs", "tsv_fields", "field",
     "decode_escapes", "decode_field", "encode_field", "is_uuid", "parse_export_date",
     "strip_tags", "letter_words", "long_words", "count_ws_runs", "is_blank",
@@ -31,6 +31,14 @@ UNICODE_WS = (r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
 TURN_PATTERN = (r"(?s)(?=\[(Agent|User)" + JAVA_WS + r"*\(" + JAVA_WS + r"*(.*?)\)"
                 + JAVA_WS + r"*\]#" + JAVA_WS + r"*(.*?)" + JAVA_WS + r"*(?:\[|\z))")
 
+#: The same rule in one capture: group 1 is a whole turn, from its ``[`` to the end
+#: of its text, so one scan of the chat finds every turn.
+TURN_SPAN_PATTERN = (r"(?s)(?=(\[(?:Agent|User)" + JAVA_WS + r"*\(" + JAVA_WS + r"*.*?\)"
+                     + JAVA_WS + r"*\]#" + JAVA_WS + r"*.*?)" + JAVA_WS + r"*(?:\[|\z))")
+#: Splits one turn span into role (1), name (2) and text (3).
+TURN_PARTS_PATTERN = (r"(?s)^\[(Agent|User)" + JAVA_WS + r"*\(" + JAVA_WS + r"*(.*?)\)"
+                      + JAVA_WS + r"*\]#" + JAVA_WS + r"*(.*)\z")
+
 #: A lower-case hyphenated 8-4-4-4-12 hexadecimal UUID.
 UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 

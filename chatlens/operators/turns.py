@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.functions.text import TURN_PATTERN, encode_field
+from chatlens.functions.text import TURN_PARTS_PATTERN, TURN_PATTERN, TURN_SPAN_PATTERN, encode_field
 
 #: The banner that opens web-chat transcripts; turns containing it are not annotated.
 CHAT_ORIGIN_BANNER = '<p align="center">Chat Origin:'
@@ -23,14 +23,18 @@ TURN_COLUMNS = ["trans_id", "agent_or_user", "name", "chat", "turn_id", "reply_t
 def turn_arrays(df: DataFrame, chat_col: str = "chat") -> DataFrame:
     """Add ``_roles``, ``_names`` and ``_texts``: the parts of every turn marker, in text order.
 
+    One scan of the chat captures every turn's whole span; role, name and text
+    are then cut from each short span with an anchored pattern.
     Per-conversation metrics read these arrays directly, which keeps them
     narrow (no explode, no shuffle).
     """
-    pattern = F.lit(TURN_PATTERN)
-    chat = F.col(chat_col)
-    return (df.withColumn("_roles", F.regexp_extract_all(chat, pattern, 1))
-              .withColumn("_names", F.regexp_extract_all(chat, pattern, 2))
-              .withColumn("_texts", F.regexp_extract_all(chat, pattern, 3)))
+    spans = F.regexp_extract_all(F.col(chat_col), F.lit(TURN_SPAN_PATTERN), 1)
+    parts = TURN_PARTS_PATTERN
+    d = df.withColumn("_spans", spans)
+    return (d.withColumn("_roles", F.transform("_spans", lambda x: F.regexp_extract(x, parts, 1)))
+             .withColumn("_names", F.transform("_spans", lambda x: F.regexp_extract(x, parts, 2)))
+             .withColumn("_texts", F.transform("_spans", lambda x: F.regexp_extract(x, parts, 3)))
+             .drop("_spans"))
 
 
 def turn_count(chat_col: str = "chat"):
@@ -38,6 +42,11 @@ def turn_count(chat_col: str = "chat"):
     return F.coalesce(F.size(F.regexp_extract_all(F.col(chat_col), F.lit(TURN_PATTERN), 1)), F.lit(0))
 
 
+def turn_spans(chat_col: str = "chat"):
+    """Each turn's whole span, from its ``[`` to the end of its text, in text order."""
+    return F.regexp_extract_all(F.col(chat_col), F.lit(TURN_SPAN_PATTERN), 1)
+
+
 def split_turns(transcripts: DataFrame, id_col: str = "id", chat_col: str = "chat") -> DataFrame:
     """One row per turn marker of every transcript row, repeats included.
 

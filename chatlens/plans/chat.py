@@ -15,16 +15,16 @@ from chatlens.sources.lines import stopword_set
 from chatlens.sources.sinks import write_lines
 
 
-def transcripts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, "transcripts").select(*tr.TRANSCRIPT_COLUMNS)
+def transcripts_table(spark: SparkSession, tables_dir: str, heavy: bool = True) -> DataFrame:
+    return table(spark, tables_dir, "transcripts", heavy).select(*tr.TRANSCRIPT_COLUMNS)
 
 
 def turns_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_turns(transcripts_table(spark, tables_dir))
 
 
-def deduped_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tr.dedupe_transcripts(transcripts_table(spark, tables_dir))
+def deduped_of(spark: SparkSession, tables_dir: str, heavy: bool = True) -> DataFrame:
+    return tr.dedupe_transcripts(transcripts_table(spark, tables_dir, heavy))
 
 
 def split_turns_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -34,15 +34,15 @@ def split_turns_job(spark: SparkSession, tables_dir: str, out: str | None = None
 
 def derive_agents_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Store the agents relation: every distinct agent value."""
-    return store(spark, tr.derive_agents(transcripts_table(spark, tables_dir)), "agents", out)
+    return store(spark, tr.derive_agents(transcripts_table(spark, tables_dir, heavy=False)), "agents", out)
 
 
 def count_agents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tr.count_agents(transcripts_table(spark, tables_dir))
+    return tr.count_agents(transcripts_table(spark, tables_dir, heavy=False))
 
 
 def preview_transcripts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tr.preview_transcripts(transcripts_table(spark, tables_dir))
+    return tr.preview_transcripts(transcripts_table(spark, tables_dir, heavy=False))
 
 
 def turn_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,11 +74,11 @@ def export_turns_tsv_job(spark: SparkSession, tables_dir: str, out: str | None =
 
 def dedupe_transcripts_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Store one current row per conversation id."""
-    return store(spark, deduped_of(spark, tables_dir), "transcripts_dedup", out)
+    return store(spark, deduped_of(spark, tables_dir, heavy=False), "transcripts_dedup", out)
 
 
 def transcript_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tr.transcript_conflicts(transcripts_table(spark, tables_dir))
+    return tr.transcript_conflicts(transcripts_table(spark, tables_dir, heavy=False))
 
 
 def validate_transcripts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def agent_workload_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_conversations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tr.daily_conversations(deduped_of(spark, tables_dir))
+    return tr.daily_conversations(deduped_of(spark, tables_dir, heavy=False))
 
 
 def agent_handoffs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def qa_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def agent_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tr.agent_name_variants(transcripts_table(spark, tables_dir))
+    return tr.agent_name_variants(transcripts_table(spark, tables_dir, heavy=False))
 
 
 def role_turn_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def role_turn_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def chat_origin_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tr.chat_origin_counts(deduped_of(spark, tables_dir))
+    return tr.chat_origin_counts(deduped_of(spark, tables_dir, heavy=False))
 
 
 def approx_distinct_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:

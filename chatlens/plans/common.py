@@ -25,10 +25,13 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The input table ``name`` of a tables folder."""
+def table(spark: SparkSession, tables_dir: str, name: str, heavy: bool = True) -> DataFrame:
+    """The input table ``name`` of a tables folder.
+
+    ``heavy`` marks reads that feed per-row text work; only those are spread.
+    """
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread(df) if name in TEXT_TABLES else df
+    return spread(df) if heavy and name in TEXT_TABLES else df
 
 
 def store(spark: SparkSession, df: DataFrame, name: str, out: str | None = None) -> DataFrame:

@@ -69,7 +69,10 @@ def faq_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def import_sentences_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Import annotated sentence lines into the sentences table; rejects go to ``quarantine``."""
     base = out or scratch_path(spark, "import_sentences")
-    accepted, quarantine = ln.import_sentences(table(spark, tables_dir, "sentence_lines"))
+    parsed = ln.parse_sentence_lines(table(spark, tables_dir, "sentence_lines"))
+    stored = materialize(parsed.drop(*[c for c in parsed.columns if c.startswith("_")]),
+                         f"{base}/_parsed", "redo", spark)
+    accepted, quarantine = ln.split_parsed_sentences(stored)
     materialize(quarantine, f"{base}/quarantine", "redo", spark)
     return materialize(accepted, f"{base}/sentences", "redo", spark)
 

@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.functions.text import (decode_escapes, decode_field, field, is_uuid,
-                                     parse_export_date, tsv_fields)
+from chatlens.functions.text import decode_field, field, is_uuid, parse_export_date, tsv_fields
 
 SPACES_ONLY = r"^ *\z"
 
@@ -141,52 +140,65 @@ def parse_brace_array(c):
 
 
 def parse_sentence_lines(lines: DataFrame) -> DataFrame:
-    """Parse annotated sentence lines; ``reason`` is NULL for an accepted line."""
+    """Parse annotated sentence lines; ``reason`` is NULL for an accepted line.
+
+    Each field is parsed once into its own column and every check reads that
+    column, so no parse is repeated.
+    """
     f = lines.where(~F.col("line").rlike(SPACES_ONLY)).select(
         "path", "line_no", "line", F.split("line", "\t", -1).alias("_f"))
-    raw = {c: decode_field(field("_f", i)) if c == "sentence_text"
-           else F.when(field("_f", i) != "\\N", field("_f", i))
-           for i, c in enumerate(["doc_id", "_index", "sentence_text"] + SENTENCE_ARRAYS)}
-    d = f.select("path", "line_no", "line", F.size("_f").alias("_n"),
-                 *[v.alias(k) for k, v in raw.items()])
-    d = d.withColumn("doc_id", F.when(F.col("doc_id").isNotNull(), decode_escapes("doc_id")))
-    checks = []
-    for c in SENTENCE_ARRAYS:
-        parsed = parse_brace_array(F.col(c))
-        bad = F.col(c).isNotNull() & parsed.isNull()
-        if c in INT_ARRAYS:
-            ints = F.transform(parsed, lambda e: F.when(e.rlike(r"^[+-]?[0-9]+\z"), e.try_cast("int")))
-            bad = bad | F.exists(F.arrays_zip(parsed.alias("s"), ints.alias("i")),
-                                 lambda z: z["s"].isNotNull() & z["i"].isNull())
-            parsed = ints
-        d = d.withColumn("_bad_" + c, F.coalesce(bad, F.lit(False))).withColumn(c, parsed)
-        checks.append(F.col("_bad_" + c))
-    index = F.when(F.col("_index").rlike(r"^[+-]?[0-9]+\z"), F.col("_index").try_cast("int"))
-    d = d.withColumn("sentence_index", index)
+    names = ["doc_id", "_index", "sentence_text"] + SENTENCE_ARRAYS
+    raw = f.select("path", "line_no", "line", F.size("_f").alias("_n"),
+                   *[field("_f", i).alias("_raw_" + c) for i, c in enumerate(names)])
+    present = {c: F.when(F.col("_raw_" + c) != "\\N", F.col("_raw_" + c)) for c in names}
+    parsed = raw.select(
+        "path", "line_no", "line", "_n",
+        present["doc_id"].alias("doc_id"),
+        present["_index"].alias("_index"),
+        decode_field("_raw_sentence_text").alias("sentence_text"),
+        *[present[c].isNotNull().alias("_has_" + c) for c in SENTENCE_ARRAYS],
+        *[parse_brace_array(present[c]).alias("_s_" + c) for c in SENTENCE_ARRAYS])
+
+    def as_ints(c):
+        return F.transform("_s_" + c, lambda e: F.when(e.rlike(r"^[+-]?[0-9]+\z"), e.try_cast("int")))
+
+    typed = parsed.select(
+        "path", "line_no", "line", "_n", "doc_id", "sentence_text",
+        F.when(F.col("_index").rlike(r"^[+-]?[0-9]+\z"), F.col("_index").try_cast("int")).alias("sentence_index"),
+        *[(as_ints(c) if c in INT_ARRAYS else F.col("_s_" + c)).alias(c) for c in SENTENCE_ARRAYS],
+        *[(F.col("_has_" + c) & F.col("_s_" + c).isNull()).alias("_bad_" + c) for c in SENTENCE_ARRAYS],
+        *[F.exists("_s_" + c, lambda e: e.isNotNull() & ~e.rlike(r"^[+-]?[0-9]+\z")).alias("_badint_" + c)
+          for c in INT_ARRAYS])
     n = F.size("tokens")
     same = F.lit(True)
     for c in ["lemmas", "pos_tags", "ner_tags", "doc_offsets"]:
         same = same & F.col(c).isNotNull() & (F.size(c) == n)
     deps = ((F.col("dep_types").isNull() & F.col("dep_tokens").isNull())
             | ((F.size("dep_types") == n) & (F.size("dep_tokens") == n)))
-    any_bad = checks[0]
-    for b in checks[1:]:
-        any_bad = any_bad | b
+    any_bad = F.lit(False)
+    for c in SENTENCE_ARRAYS:
+        any_bad = any_bad | F.col("_bad_" + c)
+    for c in INT_ARRAYS:
+        any_bad = any_bad | F.coalesce(F.col("_badint_" + c), F.lit(False))
     reason = (F.when(F.col("_n") != 10, F.lit("field_count"))
               .when(F.col("sentence_index").isNull(), F.lit("bad_index"))
               .when(any_bad, F.lit("bad_array"))
               .when(F.col("tokens").isNull() | ~F.coalesce(same, F.lit(False)), F.lit("array_length"))
               .when(~F.coalesce(deps, F.lit(False)), F.lit("dependency_length")))
-    return d.withColumn("reason", reason)
+    return typed.withColumn("reason", reason)
 
 
 SENTENCE_COLUMNS = ["doc_id", "sentence_index", "sentence_text"] + SENTENCE_ARRAYS
 
 
-def import_sentences(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed sentences (identical lines imported once) and the quarantine."""
-    parsed = parse_sentence_lines(lines)
+def split_parsed_sentences(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted sentences (identical lines imported once) and the quarantine of parsed lines."""
     accepted = (parsed.where(F.col("reason").isNull())
                 .dropDuplicates(["line"]).select(*SENTENCE_COLUMNS))
     quarantine = parsed.where(F.col("reason").isNotNull()).select("path", "line_no", "reason")
     return accepted, quarantine
+
+
+def import_sentences(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed sentences (identical lines imported once) and the quarantine."""
+    return split_parsed_sentences(parse_sentence_lines(lines))
