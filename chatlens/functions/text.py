@@ -15,7 +15,7 @@ __all__ = [
     "TAG_PATTERN", "col_of", "strip_trailing_tabs", "tsv_fields", "field",
     "decode_escapes", "decode_field", "encode_field", "is_uuid", "parse_export_date",
     "strip_tags", "letter_words", "long_words", "count_ws_runs", "is_blank",
-    "utc_day", "norm_key",
+    "utc_day", "norm_key", "speaker_role", "clean_utf8",
 ]
 
 #: Whitespace as the turn pattern sees it: the six ASCII characters of Java's \s.
@@ -142,3 +142,14 @@ def utc_day(ts) -> Column:
 def norm_key(c) -> Column:
     """Grouping key for department and agent labels: trimmed and lower-cased."""
     return F.lower(F.trim(col_of(c)))
+
+
+def speaker_role(c) -> Column:
+    """``agent`` in any case is ``Agent``, any other value ``User``; NULL stays NULL."""
+    c = col_of(c)
+    return F.when(F.lower(c) == "agent", F.lit("Agent")).when(c.isNotNull(), F.lit("User"))
+
+
+def clean_utf8(c) -> Column:
+    """Drop malformed UTF-8 byte sequences instead of failing (U+FFFD is removed too)."""
+    return F.replace(F.make_valid_utf8(col_of(c)), F.lit("�"), F.lit(""))

@@ -159,3 +159,13 @@ FAQ_DUPLICATES_SQL = f"""
                FROM ({FAQ_CORPUS_SQL}))
     SELECT question, count(*) AS n_rows, list_sort(list(DISTINCT id)) AS ids FROM k
     WHERE question <> '' GROUP BY question HAVING count(*) > 1"""
+
+
+def load_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transcript export lines that cannot be loaded, with path, line_no and reason."""
+    return ln.load_transcripts(table(spark, tables_dir, "transcript_lines"))[1]
+
+
+def import_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annotated-sentence lines that cannot be imported, with path, line_no and reason."""
+    return ln.import_sentences(table(spark, tables_dir, "sentence_lines"))[1]

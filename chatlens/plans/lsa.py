@@ -98,6 +98,13 @@ def concepts_job(spark: SparkSession, tables_dir: str, docs: DataFrame, name: st
     return top
 
 
+def lsa_concept_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ad hoc concept report as rows: ``(concept, line)`` with ``term(weight), ...``."""
+    run = lsa_run(spark, tables_dir, adhoc_documents(spark, tables_dir))
+    top = lsa.top_concept_terms(lsa.concept_term_weights(spark, run.model, CONCEPTS), TERMS)
+    return lsa.concept_report(top)
+
+
 def lsa_adhoc_concepts_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     return concepts_job(spark, tables_dir, adhoc_documents(spark, tables_dir), "lsa_adhoc_report", out)
 

@@ -79,3 +79,18 @@ def test_render_then_split_is_identity(spark, turns):
     df = spark.createDataFrame([("c", chat)], "id string, chat string")
     got = [(r.agent_or_user, r.name, r.chat) for r in split_turns(df).orderBy("turn_id").collect()]
     assert got == [tuple(t) for t in turns]
+
+
+def test_speaker_role_and_utf8_cleaning(spark):
+    from chatlens.functions.text import clean_utf8, speaker_role
+    df = spark.createDataFrame([("AGENT", "ok�"), ("bot", "fine"), (None, None)], "r string, t string")
+    got = [tuple(r) for r in df.select(speaker_role("r"), clean_utf8("t")).collect()]
+    assert got == [("Agent", "ok"), ("User", "fine"), (None, None)]
+
+
+def test_apply_table_function(spark):
+    from chatlens.operators.tables import apply_table_function
+    df = spark.createDataFrame([("a", "x y"), ("b", "")], "id string, text string")
+    out = apply_table_function(df, lambda r: ({"id": r["id"], "word": w} for w in r["text"].split()),
+                               "id string, word string")
+    assert sorted(tuple(r) for r in out.collect()) == [("a", "x"), ("a", "y")]
