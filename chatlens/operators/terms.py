@@ -29,13 +29,31 @@ def _regroup(exploded: DataFrame, keys, value: str, out: str) -> DataFrame:
             .select(*keys, F.transform("_e", lambda e: e["v"]).alias(out)))
 
 
+#: Stop-word lists up to this size are applied in each task from a hash set;
+#: longer lists are joined instead.
+MAX_INLINE_STOPWORDS = 100000
+
+
 def remove_stopwords(bags: DataFrame, stopwords: DataFrame, keys=DOC_KEYS, col: str = "words",
                      case_sensitive: bool = False) -> DataFrame:
     """Remove words equal to a stop word (ignoring case unless ``case_sensitive``).
 
     Order and repeats of the other words are kept, and every document row
-    stays, with an empty list if nothing survives.
+    stays, with an empty list if nothing survives.  A list of checked size is
+    applied with ``StopWordsRemover`` (narrow, no shuffle); a larger one by an
+    anti join on the exploded words.
     """
+    words = stopwords.select(F.col("word") if case_sensitive else F.lower("word").alias("word")).distinct()
+    listed = words.limit(MAX_INLINE_STOPWORDS + 1).collect()
+    if len(listed) <= MAX_INLINE_STOPWORDS:
+        from pyspark.ml.feature import StopWordsRemover
+        remover = StopWordsRemover(inputCol=col, outputCol="_kept", stopWords=[r["word"] for r in listed],
+                                   caseSensitive=case_sensitive, locale="en_US")
+        return remover.transform(bags.select(*keys, col)).select(*keys, F.col("_kept").alias(col))
+    return _remove_by_join(bags, stopwords, keys, col, case_sensitive)
+
+
+def _remove_by_join(bags: DataFrame, stopwords: DataFrame, keys, col: str, case_sensitive: bool) -> DataFrame:
     stops = stopwords.select(F.col("word") if case_sensitive else F.lower("word").alias("word"))
     stops = stops.distinct().withColumn("_stop", F.lit(True))
     e = bags.select(*keys, F.posexplode_outer(col).alias("_pos", "_w"))

@@ -47,3 +47,13 @@ def test_vocabulary_ties_and_idf(spark):
     tied = docs.unionByName(spark.createDataFrame([("p", 5, "d5", ["apple", "apple"])], docs.schema))
     small = vectors.vocabulary(tied, keys, "terms", 3, 1)
     assert [r.term for r in small.orderBy("term_id").collect()] == ["claim", "premium", "apple"]
+
+
+def test_stopword_paths_agree(spark, monkeypatch):
+    docs = spark.createDataFrame([("p", 1, "d", ["claim", "Claim", "okay", "thanks", "claim"]), ("p", 2, "e", [])],
+                                 "path string, line_no bigint, id string, words array<string>")
+    stops = spark.createDataFrame([("CLAIM",), ("okay ",), ("Thanks",), ("",)], "word string")
+    inline = {r.line_no: r.words for r in terms.remove_stopwords(docs, stops).collect()}
+    monkeypatch.setattr(terms, "MAX_INLINE_STOPWORDS", 0)
+    joined = {r.line_no: r.words for r in terms.remove_stopwords(docs, stops).collect()}
+    assert inline == joined == {1: ["okay"], 2: []}
