@@ -10,6 +10,7 @@ from chatlens.sources.batches import append_batch, read_batched
 from tests.helpers import bag
 
 SCHEMA = "id string, date timestamp, department string, agent string, chat string"
+# Made-up transcripts for the test.
 ROWS = [("a", None, "C", "x", "[User (B)]# one [Agent (C)]# two"), ("a", None, "C", "x", "[User (B)]# again"),
         ("b", None, "C", "y", "[Agent (C)]# hi"), ("c", None, None, None, "no turns"),
         ("d", None, "C", "z", "[User (D)]# d1 [User (D)]# d2")]

@@ -9,6 +9,9 @@ D2 = datetime.datetime(2016, 1, 2, 10, 0)
 U = "0a0b0c0d-1111-2222-3333-444455556666"
 
 
+# All chats, names and ids below are made up for the test.
+
+
 def test_dedupe_keeps_the_current_row(spark):
     rows = [
         (U, D1, "Claims", "Ana", "[Agent (Ana)]# old"),

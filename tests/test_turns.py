@@ -8,6 +8,7 @@ from chatlens.functions.text import decode_field
 from chatlens.operators.turns import (annotatable_turns, annotation_requests, split_turns,
                                       turns_tsv_lines)
 
+# Made-up chats for the test, one per rule of the turn pattern.
 CASES = [
     ("[Agent (Ana)]# Hello. [User (Bo)]# Hi",
      [("Agent", "Ana", "Hello.", 1, 0), ("User", "Bo", "Hi", 2, 1)]),
