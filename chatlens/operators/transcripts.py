@@ -218,14 +218,17 @@ def approx_distinct_customers(transcripts: DataFrame, rsd: float = 0.01) -> Data
             .agg(F.approx_count_distinct("name", rsd).cast("double").alias("approx_customers")))
 
 
-def approx_turn_count_quantiles(metrics: DataFrame, deduped: DataFrame,
-                                accuracy: int = 10000) -> DataFrame:
-    """Approximate 50th, 90th and 99th percentile of turns per conversation, per department."""
-    depts = deduped.where(F.col("department").isNotNull()).select(
-        "id", norm_key("department").alias("department"))
-    j = metrics.select("id", "n_turns").join(depts, "id")
+def approx_turn_count_quantiles(deduped: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile of turns per conversation, per department.
+
+    Conversations without turns do not count.  The turn count and the
+    department come from the same deduplicated row, so no join is needed.
+    """
+    a = turn_arrays(deduped.where(F.col("department").isNotNull())
+                    .select(norm_key("department").alias("department"), "chat"))
+    counts = a.select("department", F.size("_roles").alias("n_turns")).where(F.col("n_turns") > 0)
     q = F.percentile_approx("n_turns", [0.5, 0.9, 0.99], accuracy)
-    return (j.groupBy("department").agg(q.alias("_q"))
+    return (counts.groupBy("department").agg(q.alias("_q"))
             .select("department", *[F.get("_q", i).cast("double").alias(n)
                                     for i, n in enumerate(["p50", "p90", "p99"])]))
 

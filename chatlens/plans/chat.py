@@ -126,8 +126,7 @@ def approx_distinct_customers_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def approx_turn_count_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    deduped = deduped_of(spark, tables_dir)
-    return tr.approx_turn_count_quantiles(tr.conversation_metrics(deduped), deduped)
+    return tr.approx_turn_count_quantiles(deduped_of(spark, tables_dir))
 
 
 def _turn_words_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,3 +76,16 @@ def test_turn_counts_add_up_repeated_ids(spark):
                                 ("a", None, None, None, "[User (B)]# x"), ("b", None, None, None, "none")], SCHEMA)
     assert [tuple(r) for r in tr.turn_counts(df).collect()] == [("a", 3)]
     assert split_turns(df).count() == 3
+
+
+def test_turn_count_quantiles_are_values_near_the_rank(spark):
+    rows = [(f"{i:08d}-0000-0000-0000-000000000000", D1, "Claims " if i % 2 else "CLAIMS", "A",
+             " ".join(["[User (B)]# x"] * (i % 20 + 1))) for i in range(400)]
+    rows.append(("ffffffff-0000-0000-0000-000000000000", D1, None, "A", "[User (B)]# x"))
+    rows.append(("eeeeeeee-0000-0000-0000-000000000000", D1, "Claims", "A", "no turns"))
+    got = tr.approx_turn_count_quantiles(tr.dedupe_transcripts(spark.createDataFrame(rows, SCHEMA))).collect()
+    assert [r.department for r in got] == ["claims"]
+    values = sorted(i % 20 + 1 for i in range(400))
+    for q, v in ((0.5, got[0].p50), (0.9, got[0].p90), (0.99, got[0].p99)):
+        lo, hi = values[max(0, int((q - 0.01) * 400) - 1)], values[min(399, int((q + 0.01) * 400))]
+        assert lo <= v <= hi
