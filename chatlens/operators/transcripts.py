@@ -169,16 +169,22 @@ def unanswered_conversations(deduped: DataFrame) -> DataFrame:
 
 
 def qa_pairs(deduped: DataFrame) -> DataFrame:
-    """Each User turn directly followed by an Agent turn, as a question and its answer."""
+    """Each User turn directly followed by an Agent turn, as a question and its answer.
+
+    Each turn is zipped with the next one before exploding, so a row carries
+    only its own pair rather than the whole conversation.
+    """
     a = turn_arrays(deduped).select("id", "_roles", "_texts")
-    e = a.select("id", F.posexplode("_roles").alias("_pos", "_role"), "_roles", "_texts")
-    nxt = F.get("_roles", F.col("_pos") + 1)
-    q = F.get("_texts", F.col("_pos"))
-    ans = F.get("_texts", F.col("_pos") + 1)
+    pairs = a.select("id", F.arrays_zip(
+        F.col("_roles").alias("role"), F.col("_texts").alias("text"),
+        F.slice("_roles", 2, 1 << 20).alias("next_role"),
+        F.slice("_texts", 2, 1 << 20).alias("next_text")).alias("_z"))
+    e = pairs.select("id", F.posexplode("_z").alias("_pos", "_p"))
+    q, ans = F.col("_p.text"), F.col("_p.next_text")
     turn_id = (F.col("_pos") + 1).cast("int")
-    return (e.where((F.col("_role") == "User") & (nxt == "Agent") & (q != "") & (ans != ""))
-            .select(F.concat("id", F.lit("_"), turn_id.cast("string")).alias("pair_id"), "id",
-                    turn_id.alias("turn_id"), q.alias("question"), ans.alias("answer")))
+    keep = (F.col("_p.role") == "User") & (F.col("_p.next_role") == "Agent") & (q != "") & (ans != "")
+    return e.where(keep).select(F.concat("id", F.lit("_"), turn_id.cast("string")).alias("pair_id"), "id",
+                                turn_id.alias("turn_id"), q.alias("question"), ans.alias("answer"))
 
 
 def role_turn_stats(turns: DataFrame) -> DataFrame:

@@ -56,13 +56,13 @@ def split_turns(transcripts: DataFrame, id_col: str = "id", chat_col: str = "cha
     at the next ``[`` of any kind, and characters are kept as they are.
     """
     matched = turn_arrays(transcripts.select(F.col(id_col).alias("trans_id"), chat_col), chat_col)
-    exploded = matched.select(
-        "trans_id", F.posexplode("_roles").alias("_pos", "agent_or_user"), "_names", "_texts")
+    zipped = F.arrays_zip(F.col("_roles"), F.col("_names"), F.col("_texts"))
+    exploded = matched.select("trans_id", F.posexplode(zipped).alias("_pos", "_t"))
     return exploded.select(
         "trans_id",
-        "agent_or_user",
-        F.get("_names", F.col("_pos")).alias("name"),
-        F.get("_texts", F.col("_pos")).alias("chat"),
+        F.col("_t._roles").alias("agent_or_user"),
+        F.col("_t._names").alias("name"),
+        F.col("_t._texts").alias("chat"),
         (F.col("_pos") + 1).cast("int").alias("turn_id"),
         F.col("_pos").cast("int").alias("reply_to"),
     )
