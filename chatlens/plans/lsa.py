@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +12,7 @@ from chatlens.operators import lsa
 from chatlens.operators.terms import DOC_KEYS, lemma_bags
 from chatlens.operators.vectors import (document_term_counts, document_tfidf, term_idf,
                                         tfidf_vectors, vocabulary)
-from chatlens.plans.common import table
+from chatlens.plans.common import store, table
 from chatlens.session import scratch_path
 from chatlens.sources import lines as ln
 from chatlens.sources.sinks import write_lines
@@ -51,8 +50,13 @@ class LsaRun:
 
 
 def lsa_run(spark: SparkSession, tables_dir: str, docs: DataFrame, k: int = RANK) -> LsaRun:
-    """Bags, vocabulary and SVD for one corpus; the bags are persisted because three steps reuse them."""
-    bags = bags_of(spark, tables_dir, docs).persist(StorageLevel.MEMORY_AND_DISK)
+    """Bags, vocabulary and SVD for one corpus.
+
+    The bags feed three passes (vocabulary, Gramian, projections), so they are
+    written once under the checkpoint folder and read back: the lineage is
+    cut, the data survives executor loss, and the read splits it by size.
+    """
+    bags = store(spark, bags_of(spark, tables_dir, docs), "lsa_bags")
     n_docs = bags.count()
     vocab = vocabulary(bags, DOC_KEYS, "terms", VOCAB_SIZE, MIN_DF)
     vectors, terms, idf = tfidf_vectors(bags, vocab, n_docs, "terms")
@@ -82,7 +86,7 @@ def term_idf_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_tfidf_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    bags = lemma_bags_job(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    bags = store(spark, lemma_bags_job(spark, tables_dir), "lsa_bags")
     vocab = vocabulary(bags, DOC_KEYS, "terms", VOCAB_SIZE, MIN_DF)
     counts = document_term_counts(bags, vocab, DOC_KEYS, "terms")
     return document_tfidf(counts, term_idf(vocab, bags.count()), DOC_KEYS)
