@@ -25,7 +25,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     lines in order, so files are read whole (``wholetext``) and split in the
     task; a very large single file should be split upstream.
     """
-    whole = spark.read.option("wholetext", "true").text(path)
+    whole = spark.read.text(path, wholetext=True)
     files = whole.select(F.input_file_name().alias("path"), F.col("value"))
     lines = files.select("path", F.posexplode(F.split(F.regexp_replace("value", r"(\r?\n)\z", ""),
                                                       r"\r?\n", -1)).alias("_i", "line"))
@@ -37,6 +37,16 @@ def drop_blank_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("line").rlike(SPACES_ONLY))
 
 
+def to_corpus(df: DataFrame, id_col: str, text_col: str, keys=()) -> DataFrame:
+    """Any relation as an ``(id, text)`` corpus (plus optional key columns)."""
+    return df.select(*keys, F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+
+
+def drop_empty(corpus: DataFrame) -> DataFrame:
+    """Drop rows whose id or text is the empty string; whitespace-only values pass."""
+    return corpus.where((F.col("id") != "") & (F.col("text") != ""))
+
+
 def _fields(lines: DataFrame) -> DataFrame:
     return lines.select("path", "line_no", tsv_fields("line").alias("_f"))
 

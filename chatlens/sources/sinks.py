@@ -32,7 +32,7 @@ def write_lines(df: DataFrame, path: str, col: str = "line", mode: str = "overwr
 
 
 def write_headerless_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Comma CSV without a header; values are not trimmed and embedded quotes are escaped."""
-    (df.write.mode(mode).option("header", "false")
+    """Comma CSV without a header; values are not trimmed and embedded quotes are doubled."""
+    (df.write.mode(mode).option("header", "false").option("escape", '"')
        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
        .csv(path))
