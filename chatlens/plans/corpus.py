@@ -169,3 +169,34 @@ def load_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def import_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annotated-sentence lines that cannot be imported, with path, line_no and reason."""
     return ln.import_sentences(table(spark, tables_dir, "sentence_lines"))[1]
+
+
+def _decode_sql(f: str) -> str:
+    """One-pass decoding of an export field: split on escaped backslashes, decode the pieces."""
+    return (f"CASE WHEN {f} = '\\N' THEN NULL ELSE array_to_string(list_transform(string_split({f}, '\\\\'), "
+            f"lambda p: replace(replace(replace(p, '\\t', chr(9)), '\\n', chr(10)), '\\r', chr(13))), '\\') END")
+
+
+_DATE_FORM = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|\+[0-9]{2}(:[0-9]{2})?)?"
+_UUID_FORM = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
+
+PARSED_TRANSCRIPT_LINES_SQL = f"""
+    WITH f AS ({_fields_sql('transcript_lines')} WHERE NOT regexp_full_match(line, ' *')),
+    d AS (SELECT path, line_no, len(f) AS n, lower({_decode_sql('f[1]')}) AS id, {_decode_sql('f[2]')} AS raw_date,
+                 {_decode_sql('f[3]')} AS department, {_decode_sql('f[4]')} AS agent, {_decode_sql('f[5]')} AS chat
+          FROM f),
+    t AS (SELECT *, CASE WHEN regexp_full_match(raw_date, '{_DATE_FORM}')
+                         THEN TRY_CAST(CASE WHEN regexp_matches(raw_date, '(Z|\\+[0-9]{{2}}(:[0-9]{{2}})?)$')
+                                            THEN raw_date ELSE raw_date || '+00:00' END AS TIMESTAMPTZ) END AS date
+          FROM d)
+    SELECT path, line_no, id, date, department, agent, chat,
+           CASE WHEN n <> 5 THEN 'field_count'
+                WHEN id IS NULL OR NOT regexp_full_match(id, '{_UUID_FORM}') THEN 'bad_id'
+                WHEN raw_date IS NOT NULL AND date IS NULL THEN 'bad_date' END AS reason
+    FROM t"""
+
+LOAD_TRANSCRIPTS_SQL = f"""
+    SELECT id, date, department, agent, chat FROM ({PARSED_TRANSCRIPT_LINES_SQL}) WHERE reason IS NULL"""
+
+LOAD_QUARANTINE_SQL = f"""
+    SELECT path, line_no, reason FROM ({PARSED_TRANSCRIPT_LINES_SQL}) WHERE reason IS NOT NULL"""
