@@ -4,7 +4,8 @@
     python -m chatlens.cli run longest_conversations --tables /data/support --out /data/out/longest
 
 ``run`` reads the input tables from ``--tables`` and writes the job's result
-as Parquet to ``--out`` (or prints the first rows when ``--out`` is absent).
+as Parquet to ``--out``, which must not exist yet (or prints the first rows
+when ``--out`` is absent).
 """
 
 from __future__ import annotations
@@ -85,7 +86,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     result = JOBS[args.job](spark, args.tables)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(20, truncate=80)
     return 0

@@ -36,4 +36,4 @@ def table(spark: SparkSession, tables_dir: str, name: str, heavy: bool = True) -
 
 def store(spark: SparkSession, df: DataFrame, name: str, out: str | None = None) -> DataFrame:
     """Write ``df`` as the relation ``name`` (under the checkpoint folder unless ``out``)."""
-    return materialize(df, out or scratch_path(spark, name), "redo", spark)
+    return materialize(df, out or scratch_path(spark, name), "error", spark)

@@ -21,11 +21,11 @@ def load_transcripts_job(spark: SparkSession, tables_dir: str, out: str | None =
     base = out or scratch_path(spark, "load_transcripts")
     parsed = ln.parse_transcript_lines(table(spark, tables_dir, "transcript_lines"))
     stored = materialize(parsed.select("path", "line_no", "id", "date", "department", "agent",
-                                       "chat", "reason"), f"{base}/_parsed", "redo", spark)
+                                       "chat", "reason"), f"{base}/_parsed", "error", spark)
     materialize(stored.where(F.col("reason").isNotNull()).select("path", "line_no", "reason"),
-                f"{base}/quarantine", "redo", spark)
+                f"{base}/quarantine", "error", spark)
     return materialize(stored.where(F.col("reason").isNull()).select(
-        "id", "date", "department", "agent", "chat"), f"{base}/transcripts", "redo", spark)
+        "id", "date", "department", "agent", "chat"), f"{base}/transcripts", "error", spark)
 
 
 def transcript_corpus_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,10 +71,10 @@ def import_sentences_job(spark: SparkSession, tables_dir: str, out: str | None =
     base = out or scratch_path(spark, "import_sentences")
     parsed = ln.parse_sentence_lines(table(spark, tables_dir, "sentence_lines"))
     stored = materialize(parsed.drop(*[c for c in parsed.columns if c.startswith("_")]),
-                         f"{base}/_parsed", "redo", spark)
+                         f"{base}/_parsed", "error", spark)
     accepted, quarantine = ln.split_parsed_sentences(stored)
-    materialize(quarantine, f"{base}/quarantine", "redo", spark)
-    return materialize(accepted, f"{base}/sentences", "redo", spark)
+    materialize(quarantine, f"{base}/quarantine", "error", spark)
+    return materialize(accepted, f"{base}/sentences", "error", spark)
 
 
 def imported_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:

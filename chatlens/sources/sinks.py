@@ -1,38 +1,48 @@
-"""Sinks: materialising relations and writing text exports."""
+"""Sinks: materialising relations and writing text exports.
+
+Writers never remove data they did not create: new outputs fail if the
+target exists, and replacing a table is allowed only for a table this
+session itself materialised.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-#: How ``materialize`` treats an existing target: build if missing, replace, or add rows.
-MODES = {"do": "ignore", "redo": "overwrite", "append": "append"}
+#: Tables written by ``materialize`` in this process, which "redo" may replace.
+_MADE: set[str] = set()
 
 
-def materialize(df: DataFrame, path: str, mode: str = "redo", spark: SparkSession | None = None,
+def materialize(df: DataFrame, path: str, mode: str = "error", spark: SparkSession | None = None,
                 partition_by: list[str] | None = None) -> DataFrame:
     """Store ``df`` as a Parquet table and return the stored table.
 
-    Reading the written table back cuts the lineage, so later steps start from
-    durable files rather than recomputing - or losing - the upstream work.
+    ``mode``: ``"error"`` writes a new table, ``"do"`` builds it only if it is
+    missing, ``"append"`` adds rows, ``"redo"`` replaces a table that this
+    session materialised earlier.  Reading the written table back cuts the
+    lineage, so later steps start from durable files.
     """
-    writer = df.write.mode(MODES.get(mode, mode))
+    if mode == "redo" and path not in _MADE:
+        raise ValueError(f"refusing to replace {path}: it was not materialised by this session")
+    spark_mode = {"error": "errorifexists", "do": "ignore", "append": "append", "redo": "overwrite"}[mode]
+    writer = df.write.mode(spark_mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    _MADE.add(path)
     return (spark or df.sparkSession).read.parquet(path)
 
 
-def write_lines(df: DataFrame, path: str, col: str = "line", mode: str = "overwrite",
-                compression: str | None = None) -> None:
-    """Write one string column as plain text lines (TSV or JSON lines)."""
-    w = df.select(col).write.mode(mode)
+def write_lines(df: DataFrame, path: str, col: str = "line", compression: str | None = None) -> None:
+    """Write one string column as plain text lines (TSV or JSON lines) to a new folder."""
+    w = df.select(col).write.mode("errorifexists")
     if compression:
         w = w.option("compression", compression)
     w.text(path)
 
 
-def write_headerless_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Comma CSV without a header; values are not trimmed and embedded quotes are doubled."""
-    (df.write.mode(mode).option("header", "false").option("escape", '"')
+def write_headerless_csv(df: DataFrame, path: str) -> None:
+    """Comma CSV without a header to a new folder; values are not trimmed, quotes are doubled."""
+    (df.write.mode("errorifexists").option("header", "false").option("escape", '"')
        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
        .csv(path))

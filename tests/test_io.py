@@ -1,6 +1,8 @@
 import bz2
 import os
 
+import pytest
+
 from chatlens.operators import lda
 from chatlens.sources import lines as ln
 from chatlens.sources.sinks import materialize, write_headerless_csv, write_lines
@@ -36,6 +38,11 @@ def test_materialize_modes(spark, scratch):
     assert [r.x for r in materialize(two, path, "do").collect()] == [1]
     assert sorted(r.x for r in materialize(two, path, "append").collect()) == [1, 2]
     assert [r.x for r in materialize(two, path, "redo").collect()] == [2]
+    with pytest.raises(Exception):
+        materialize(one, path, "error")
+    spark.createDataFrame([(3,)], "x int").write.parquet(f"{scratch}/foreign")
+    with pytest.raises(ValueError):
+        materialize(one, f"{scratch}/foreign", "redo")
 
 
 def test_text_and_csv_exports_round_trip(spark, scratch):
