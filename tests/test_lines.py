@@ -1,6 +1,5 @@
 import datetime
 
-from pyspark.sql import functions as F
 
 from chatlens.functions.text import decode_field, encode_field
 from chatlens.sources import lines as ln
