@@ -42,11 +42,6 @@ def turn_count(chat_col: str = "chat"):
     return F.coalesce(F.size(F.regexp_extract_all(F.col(chat_col), F.lit(TURN_PATTERN), 1)), F.lit(0))
 
 
-def turn_spans(chat_col: str = "chat"):
-    """Each turn's whole span, from its ``[`` to the end of its text, in text order."""
-    return F.regexp_extract_all(F.col(chat_col), F.lit(TURN_SPAN_PATTERN), 1)
-
-
 def split_turns(transcripts: DataFrame, id_col: str = "id", chat_col: str = "chat") -> DataFrame:
     """One row per turn marker of every transcript row, repeats included.
 

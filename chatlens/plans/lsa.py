@@ -142,10 +142,6 @@ def similar_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lsa.similar_documents(run.bags, run.model, ("path", "line_no"))
 
 
-def concept_rows(df: DataFrame) -> DataFrame:
-    return df.select(F.col("concept").cast("int"), "rank", "term", "weight")
-
-
 # --- reference SQL (DuckDB, over the tables registered as views) ----------------------
 
 def lemma_bags_sql(docs_sql: str) -> str:
