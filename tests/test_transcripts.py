@@ -89,3 +89,18 @@ def test_turn_count_quantiles_are_values_near_the_rank(spark):
     for q, v in ((0.5, got[0].p50), (0.9, got[0].p90), (0.99, got[0].p99)):
         lo, hi = values[max(0, int((q - 0.01) * 400) - 1)], values[min(399, int((q + 0.01) * 400))]
         assert lo <= v <= hi
+
+
+def test_distinct_estimates_stay_within_five_percent(spark, tables):
+    from pyspark.sql import functions as F
+
+    from chatlens.plans import chat
+    t = chat.transcripts_table(spark, tables)
+    exact = {r.department: r.n for r in tr._user_names(t).groupBy("department")
+             .agg(F.countDistinct("name").alias("n")).collect()}
+    approx = {r.department: r.approx_customers for r in chat.approx_distinct_customers_job(spark, tables).collect()}
+    assert set(exact) == set(approx) and all(abs(approx[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
+    words = chat._turn_words_by_department(spark, tables)
+    exact = {r.department: r.n for r in words.groupBy("department").agg(F.countDistinct("term").alias("n")).collect()}
+    approx = {r.department: r.approx_terms for r in chat.approx_distinct_terms_job(spark, tables).collect()}
+    assert set(exact) == set(approx) and all(abs(approx[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
