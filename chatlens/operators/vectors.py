@@ -43,6 +43,18 @@ def vocabulary(bags: DataFrame, keys, col: str, size: int, min_df: int = 1) -> D
     return spark.createDataFrame(rows, VOCAB_SCHEMA)
 
 
+def top_terms(bags: DataFrame, col: str, size: int) -> DataFrame:
+    """The ``size`` terms with the highest total count (ties by term), with ids.
+
+    One aggregation, for when document frequencies are not needed (the same
+    choice as :func:`vocabulary` with ``min_df=1``; ``df`` is left NULL).
+    """
+    counts = bags.select(F.explode(col).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("tf"))
+    top = counts.orderBy(F.desc("tf"), F.asc("term")).limit(size).collect()
+    rows = [(i, r["term"], int(r["tf"]), None) for i, r in enumerate(top)]
+    return bags.sparkSession.createDataFrame(rows, VOCAB_SCHEMA)
+
+
 def vocab_terms(vocab: DataFrame) -> list[str]:
     return [r["term"] for r in vocab.orderBy("term_id").collect()]
 

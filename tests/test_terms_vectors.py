@@ -57,3 +57,12 @@ def test_stopword_paths_agree(spark, monkeypatch):
     monkeypatch.setattr(terms, "MAX_INLINE_STOPWORDS", 0)
     joined = {r.line_no: r.words for r in terms.remove_stopwords(docs, stops).collect()}
     assert inline == joined == {1: ["okay"], 2: []}
+
+
+def test_top_terms_agree_with_the_vocabulary(spark):
+    docs = spark.createDataFrame([("p", i, f"d{i}", [f"w{(i * j) % 13}" for j in range(i % 9)]) for i in range(60)],
+                                 "path string, line_no bigint, id string, terms array<string>")
+    keys = ["path", "line_no", "id"]
+    full = [(r.term_id, r.term, r.tf) for r in vectors.vocabulary(docs, keys, "terms", 7, 1).orderBy("term_id").collect()]
+    fast = [(r.term_id, r.term, r.tf) for r in vectors.top_terms(docs, "terms", 7).orderBy("term_id").collect()]
+    assert full == fast
