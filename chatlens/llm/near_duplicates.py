@@ -181,16 +181,18 @@ def _outlier_pairs(members: DataFrame, to_hub: DataFrame, groups: DataFrame, per
     neither shares with it but at least one other document has.
     """
     group = groups.select(F.col("u").alias("doc_id"), F.col("v").alias("group"))
-    known = (members.join(to_hub.select(F.col("u").alias("doc_id"), F.col("v").alias("hub"), "common"), ["doc_id", "hub"])
+    known = (members.where("doc_id <> hub").groupBy("doc_id", "hub", "n_shingles", "own").agg(F.collect_set("bucket").alias("buckets"))
+             .join(to_hub.select(F.col("u").alias("doc_id"), F.col("v").alias("hub"), "common"), ["doc_id", "hub"])
              .withColumn("rest", F.expr("n_shingles - common - own"))
              .join(group, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
              .join(group.select(F.col("doc_id").alias("hub"), F.col("group").alias("hub_group")), "hub", "left")
              .withColumn("outlier", F.expr("group <> coalesce(hub_group, hub)")))
     known = stored(known, "outliers")
     room = "least(a.common, b.common) + least(a.rest, b.rest)"
-    return (known.where("outlier").alias("a").join(known.alias("b"), "bucket")
+    return (known.where("outlier").alias("a").join(known.alias("b"), "hub")
             .where("a.group <> b.group and (a.doc_id > b.doc_id or not b.outlier)")
             .where(f"100 * ({room}) >= {percent} * (a.n_shingles + b.n_shingles - ({room}))")
+            .where("arrays_overlap(a.buckets, b.buckets)")
             .select(F.col("a.doc_id").alias("u"), F.col("b.doc_id").alias("v")).distinct())
 
 
