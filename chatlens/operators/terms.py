@@ -40,8 +40,8 @@ def remove_stopwords(bags: DataFrame, stopwords: DataFrame, keys=DOC_KEYS, col:
 
     Order and repeats of the other words are kept, and every document row
     stays, with an empty list if nothing survives.  A list of checked size is
-    applied with ``StopWordsRemover`` (narrow, no shuffle); a larger one by an
-    anti join on the exploded words.
+    applied with ``StopWordsRemover`` (narrow, no shuffle); a larger one by a
+    join on the exploded words, put together again row by row.
     """
     words = stopwords.select(F.col("word") if case_sensitive else F.lower("word").alias("word")).distinct()
     listed = words.limit(MAX_INLINE_STOPWORDS + 1).collect()
@@ -56,11 +56,12 @@ def remove_stopwords(bags: DataFrame, stopwords: DataFrame, keys=DOC_KEYS, col:
 def _remove_by_join(bags: DataFrame, stopwords: DataFrame, keys, col: str, case_sensitive: bool) -> DataFrame:
     stops = stopwords.select(F.col("word") if case_sensitive else F.lower("word").alias("word"))
     stops = stops.distinct().withColumn("_stop", F.lit(True))
-    e = bags.select(*keys, F.posexplode_outer(col).alias("_pos", "_w"))
+    row = ["_row", *keys]
+    e = bags.withColumn("_row", F.monotonically_increasing_id()).select(*row, F.posexplode_outer(col).alias("_pos", "_w"))
     probe = F.col("_w") if case_sensitive else F.lower("_w")
     j = e.join(stops, probe == stops["word"], "left")
-    kept = j.select(*keys, "_pos", F.when(F.col("_stop").isNull(), F.col("_w")).alias("_w"))
-    return _regroup(kept, keys, "_w", col)
+    kept = j.select(*row, "_pos", F.when(F.col("_stop").isNull(), F.col("_w")).alias("_w"))
+    return _regroup(kept, row, "_w", col).drop("_row")
 
 
 def lexicon_lemmas(lexicon: DataFrame) -> DataFrame:

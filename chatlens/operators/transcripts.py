@@ -177,8 +177,8 @@ def qa_pairs(deduped: DataFrame) -> DataFrame:
     a = turn_arrays(deduped).select("id", "_roles", "_texts")
     pairs = a.select("id", F.arrays_zip(
         F.col("_roles").alias("role"), F.col("_texts").alias("text"),
-        F.slice("_roles", 2, 1 << 20).alias("next_role"),
-        F.slice("_texts", 2, 1 << 20).alias("next_text")).alias("_z"))
+        F.slice("_roles", F.lit(2), F.size("_roles")).alias("next_role"),
+        F.slice("_texts", F.lit(2), F.size("_texts")).alias("next_text")).alias("_z"))
     e = pairs.select("id", F.posexplode("_z").alias("_pos", "_p"))
     q, ans = F.col("_p.text"), F.col("_p.next_text")
     turn_id = (F.col("_pos") + 1).cast("int")
@@ -201,7 +201,7 @@ def chat_origin_channel(chat="chat"):
     c = F.col(chat)
     marker = "Chat Origin: "
     pos = F.locate(marker, c)
-    rest = F.substring(c, pos + len(marker), 1 << 30)
+    rest = F.substring(c, pos + len(marker), F.length(c))
     return F.when(pos > 0, F.trim(F.substring_index(rest, "<", 1)))
 
 

@@ -60,9 +60,13 @@ def vocab_terms(vocab: DataFrame) -> list[str]:
 
 
 def document_term_counts(bags: DataFrame, vocab: DataFrame, keys, col: str) -> DataFrame:
-    """``(keys, term, n)`` for vocabulary terms occurring in each document."""
+    """``(keys, term, n)`` for vocabulary terms occurring in each document.
+
+    A vocabulary is cut to a fixed number of terms when it is chosen, so it is
+    sent to every task and words aren't shuffled before they are counted.
+    """
     e = bags.select(*keys, F.explode(col).alias("term"))
-    return (e.join(vocab.select("term"), "term", "left_semi")
+    return (e.join(F.broadcast(vocab.select("term")), "term", "left_semi")
             .groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("n")))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chatlens.operators.transcripts import TRANSCRIPT_COLUMNS
 from chatlens.operators.turns import split_turns
@@ -12,16 +13,23 @@ from chatlens.sources.lines import load_transcripts
 
 
 def incremental_turns(spark: SparkSession, transcripts: DataFrame, turns_root: str) -> DataFrame:
-    """Split only the transcripts whose turns are not in the turns table yet.
+    """Add the turns that the turns table lacks: of new transcripts, and of new exports of known ones.
 
-    Ids present in a completed batch are done; every other transcript row is
-    split and written as one new batch.  A run that stopped before listing its
-    batch left nothing visible, so the next run redoes those ids; a run after
+    Turns are counted per id on both sides, which moves no text; only ids whose
+    counts differ are compared row by row, and their missing rows are written
+    as one new batch.  A run that stopped before listing its batch left
+    nothing visible, so the next run adds those rows again; a run after
     everything is done adds nothing.
     """
-    done = read_batched(spark, turns_root, TURNS).select("trans_id").distinct()
-    todo = transcripts.join(done, transcripts["id"] == done["trans_id"], "left_anti")
-    append_batch(spark, turns_root, split_turns(todo.select("id", "chat")))
+    present = read_batched(spark, turns_root, TURNS)
+    due = split_turns(transcripts.select("id", "chat")).groupBy("trans_id").agg(F.count("*").alias("due"))
+    have = present.groupBy(F.col("trans_id").alias("have_id")).agg(F.count("*").alias("have"))
+    open_ids = (due.join(have, due["trans_id"].eqNullSafe(have["have_id"]), "left")
+                .where("have is null or due > have").select(F.col("trans_id").alias("open_id")))
+    todo = transcripts.join(open_ids, transcripts["id"].eqNullSafe(open_ids["open_id"]), "left_semi")
+    old = present.join(open_ids, present["trans_id"].eqNullSafe(open_ids["open_id"]), "left_semi")
+    new = split_turns(todo.select("id", "chat"))
+    append_batch(spark, turns_root, new.exceptAll(old.select(*new.columns)))
     return read_batched(spark, turns_root, TURNS)
 
 

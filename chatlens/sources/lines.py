@@ -124,8 +124,8 @@ def load_transcripts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 SENTENCE_ARRAYS = ["tokens", "lemmas", "pos_tags", "ner_tags", "doc_offsets", "dep_types", "dep_tokens"]
 INT_ARRAYS = {"doc_offsets", "dep_tokens"}
 
-#: One element of a brace literal: a double-quoted string with backslash escapes, or bare text.
-_ELEMENT = r'(?:^|,)("(?:[^"\\]|\\.)*"|[^,]*)'
+#: One element of a brace literal after its comma: a double-quoted string with backslash escapes, or bare text.
+_ELEMENT = r',("(?:[^"\\]++|\\.)*+"|[^,]*)'
 
 
 def parse_brace_array(c):
@@ -136,7 +136,7 @@ def parse_brace_array(c):
     """
     inner = F.regexp_extract(c, r"(?s)^\{(.*)\}\z", 1)
     wrapped = c.rlike(r"(?s)^\{.*\}\z")
-    elems = F.regexp_extract_all(inner, F.lit("(?s)" + _ELEMENT), 1)
+    elems = F.regexp_extract_all(F.concat(F.lit(","), inner), F.lit("(?s)" + _ELEMENT), 1)
 
     def unquote(e):
         quoted = e.startswith('"') & e.endswith('"') & (F.length(e) >= 2)

@@ -27,6 +27,15 @@ def test_incremental_turns_resume(spark, scratch):
     assert bag(incremental_turns(spark, t, root).collect()) == want
 
 
+def test_incremental_turns_complete_any_subset(spark, scratch):
+    t = spark.createDataFrame([*ROWS, (None, None, None, None, "[User (E)]# null id"), ROWS[0]], SCHEMA)
+    whole = split_turns(t)
+    root = f"{scratch}/turns"
+    append_batch(spark, root, spark.createDataFrame([r for i, r in enumerate(sorted(whole.collect(), key=str)) if i % 3], whole.schema))
+    for _ in range(2):
+        assert bag(incremental_turns(spark, t, root).collect()) == bag(whole.collect())
+
+
 def test_append_export_adds_each_new_row_once(spark, scratch):
     uid = "5b288de8-2d3f-418b-ba2f-deba23d57198"
     existing = spark.createDataFrame([(uid, None, "C", None, "x"), (uid, None, "C", None, "x")], TRANSCRIPTS)

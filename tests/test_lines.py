@@ -1,5 +1,6 @@
 import datetime
 
+from pyspark.sql import functions as F
 
 from chatlens.functions.text import decode_field, encode_field
 from chatlens.sources import lines as ln
@@ -106,3 +107,10 @@ def test_import_sentences_parses_and_validates(spark):
     assert acc[1].tokens == ['a "q" {x}', None] and acc[1].dep_tokens == [0, 1]
     q = {r.line_no: r.reason for r in quarantine.collect()}
     assert q == {4: "bad_index", 5: "array_length", 6: "dependency_length", 7: "field_count", 8: "bad_array"}
+
+
+def test_brace_arrays_with_empty_and_very_long_elements(spark):
+    long = "x" * 100_000
+    rows = [("{,a}",), ("{}",), ("{a,}",), ('{"q\\"1, 2",NULL}',), ('{"' + long + '"}',), ("a",)]
+    got = [r[0] for r in spark.createDataFrame(rows, "c string").select(ln.parse_brace_array(F.col("c"))).collect()]
+    assert got == [["", "a"], [], ["a", ""], ['q"1, 2', None], [long], None]

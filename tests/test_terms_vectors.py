@@ -50,13 +50,22 @@ def test_vocabulary_ties_and_idf(spark):
 
 
 def test_stopword_paths_agree(spark, monkeypatch):
-    docs = spark.createDataFrame([("p", 1, "d", ["claim", "Claim", "okay", "thanks", "claim"]), ("p", 2, "e", [])],
+    docs = spark.createDataFrame([("p", 1, "d", ["claim", "Claim", "okay", "thanks", "claim"]), ("p", 2, "e", []),
+                                  ("p", 3, "f", ["same", "row"]), ("p", 3, "f", ["same", "row"])],
                                  "path string, line_no bigint, id string, words array<string>")
     stops = spark.createDataFrame([("CLAIM",), ("okay ",), ("Thanks",), ("",)], "word string")
-    inline = {r.line_no: r.words for r in terms.remove_stopwords(docs, stops).collect()}
+    inline = sorted((r.line_no, r.words) for r in terms.remove_stopwords(docs, stops).collect())
     monkeypatch.setattr(terms, "MAX_INLINE_STOPWORDS", 0)
-    joined = {r.line_no: r.words for r in terms.remove_stopwords(docs, stops).collect()}
-    assert inline == joined == {1: ["okay"], 2: []}
+    joined = sorted((r.line_no, r.words) for r in terms.remove_stopwords(docs, stops).collect())
+    assert inline == joined == [(1, ["okay"]), (2, []), (3, ["same", "row"]), (3, ["same", "row"])]
+
+
+def test_words_are_counted_without_a_shuffle_by_term(spark):
+    bags = spark.createDataFrame([(1, ["a", "a", "b"])], "id long, terms array<string>").repartition(2)
+    vocab = spark.createDataFrame([("a",)], "term string")
+    counts = vectors.document_term_counts(bags, vocab, ["id"], "terms")
+    assert "hashpartitioning(term#" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in counts.collect()] == [(1, "a", 2)]
 
 
 def test_top_terms_agree_with_the_vocabulary(spark):
