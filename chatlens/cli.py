@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from chatlens.plans import annotation, chat, corpus, lsa, streams, topics
+from chatlens.plans import annotation, chat, corpus, knowledge, lsa, streams, topics
 from chatlens.session import build_session
 
 JOBS = {
@@ -63,6 +63,9 @@ JOBS = {
     "annotate_turns": annotation.annotate_turns_job,
     "entity_mentions": annotation.entity_mentions_job,
     "annotate_with_model": annotation.annotate_with_model_job,
+    "entity_graph": knowledge.entity_graph_job,
+    "extract_facts": knowledge.extract_facts_job,
+    "policy_number_mentions": knowledge.policy_number_mentions_job,
     "stream_turns": streams.stream_turns_job,
     "stream_daily_volume": streams.stream_daily_volume_job,
     "stream_agent_activity": streams.stream_agent_activity_job,
