@@ -56,16 +56,18 @@ class Model:
         self.weights, self.bias = weights.astype(np.float32), float(bias)
 
     def score(self, found: np.ndarray) -> float:
+        if not len(found):
+            return 0.0
         z = self.bias + float(self.weights[found].sum()) / np.sqrt(max(1, len(found)))
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
     @classmethod
     def fit(cls, rows: list[np.ndarray], labels: np.ndarray, seed: int = 5) -> Model:
-        """``labels`` are 0 or 1.  Without both kinds every text scores the smoothed share of ones."""
+        """``labels`` are 0 or 1.  Without both kinds nothing tells texts apart, and all score about 0."""
         size, toxic = 1 << FEATURE_BITS, labels == 1
-        prior = np.log((toxic.sum() + 1) / ((~toxic).sum() + 1))
         if toxic.all() or not toxic.any():
-            return cls(np.zeros(size), prior)
+            return cls(np.zeros(size), -30.0)
+        prior = np.log(toxic.sum() / (~toxic).sum())
         counts = [np.full(size, SMOOTH), np.full(size, SMOOTH)]
         for found, label in zip(rows, labels):
             counts[label][found] += 1
@@ -105,7 +107,7 @@ def scorer(spark: SparkSession, model: Model) -> Callable[..., Column]:
     """A function of a text column that gives the model's score, 0 to 1, higher for texts more likely toxic.
 
     All of a text is looked at, and nothing else.  A null, empty or very short
-    text has no features and gets the model's base rate.
+    text has no features and scores 0.
     """
     shared = spark.sparkContext.broadcast((model.weights, model.bias))
 
