@@ -2,8 +2,9 @@
 
 A text is the set of its character n-grams, hashed to a fixed number of
 features.  From labelled texts each feature gets the log of how much more
-often toxic texts have it than others; a logistic regression is then trained
-on the features multiplied by these ratios.  The model is one weight per
+often toxic texts have it than others, or 0 where the difference may be
+chance; a logistic regression is then trained on the features multiplied by
+these ratios.  The model is one weight per
 feature, small enough to send to every task.
 """
 
@@ -24,7 +25,11 @@ FEATURE_BITS = 18
 SAMPLE = 8_000
 #: Texts scoring this much or more count as toxic.
 THRESHOLD = 0.3
-EPOCHS, RATE, SHRINK, SMOOTH = 4, 0.5, 1e-6, 1.0
+EPOCHS, RATE, SHRINK, SMOOTH = 4, 0.5, 1e-6, 2.0
+#: A feature counts if toxic texts have it this many standard errors more or less often than all texts.
+LEAST_EVIDENCE = 4.0
+#: Scale of the regression's inputs, which sets how far one text moves the weights.
+SCALE = 0.1
 
 
 def features(texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -58,7 +63,7 @@ class Model:
     def score(self, found: np.ndarray) -> float:
         if not len(found):
             return 0.0
-        z = self.bias + float(self.weights[found].sum()) / np.sqrt(max(1, len(found)))
+        z = self.bias + float(self.weights[found].sum())
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
     @classmethod
@@ -68,16 +73,20 @@ class Model:
         if toxic.all() or not toxic.any():
             return cls(np.zeros(size), -30.0)
         prior = np.log(toxic.sum() / (~toxic).sum())
-        counts = [np.full(size, SMOOTH), np.full(size, SMOOTH)]
+        share = toxic.mean()
+        counts = [np.zeros(size), np.zeros(size)]
         for found, label in zip(rows, labels):
             counts[label][found] += 1
-        ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
+        # Smoothing in proportion to the classes gives features never seen a ratio of 0.
+        ratio = SCALE * (np.log(counts[1] / share + SMOOTH) - np.log(counts[0] / (1 - share) + SMOOTH))
+        expected = (counts[0] + counts[1]) * share
+        ratio[np.abs(counts[1] - expected) < LEAST_EVIDENCE * np.sqrt(np.maximum(expected * (1 - share), 0.25))] = 0
         weights, bias, squares = np.zeros(size), prior, np.full(size, 1e-8)
         order = np.random.default_rng(seed)
         for _ in range(EPOCHS):
             for i in order.permutation(len(rows)):
                 found = rows[i]
-                x = ratio[found] / np.sqrt(max(1, len(found)))
+                x = ratio[found]
                 error = 1 / (1 + np.exp(-np.clip(bias + weights[found] @ x, -30, 30))) - labels[i]
                 step = error * x + SHRINK * weights[found]
                 squares[found] += step * step
