@@ -151,5 +151,9 @@ def speaker_role(c) -> Column:
 
 
 def clean_utf8(c) -> Column:
-    """Drop malformed UTF-8 byte sequences instead of failing (U+FFFD is removed too)."""
-    return F.replace(F.make_valid_utf8(col_of(c)), F.lit("�"), F.lit(""))
+    """Drop malformed UTF-8 byte sequences instead of failing; every valid character stays, U+FFFD included."""
+    mark, own, other = F.lit("\x01"), F.lit("\x01a"), F.lit("\x01b")
+    bad = F.lit("\ufffd")
+    # Replacing malformed bytes gives U+FFFD too, so those of the text are set aside meanwhile.
+    kept = F.replace(F.replace(col_of(c), mark, other), bad, own)
+    return F.replace(F.replace(F.replace(F.make_valid_utf8(kept), bad, F.lit("")), own, bad), other, mark)

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.functions.text import long_words, norm_key
+from chatlens.operators import departments as dep
 from chatlens.operators import transcripts as tr
+from chatlens.operators.faqs import match_faqs
 from chatlens.operators.turns import (annotatable_turns, annotation_requests, split_turns,
                                       turns_tsv_lines)
 from chatlens.plans.common import store, table
 from chatlens.session import scratch_path
-from chatlens.sources.lines import stopword_set
+from chatlens.sources.lines import faq_corpus, stopword_set
 from chatlens.sources.sinks import write_lines
 
 
@@ -156,6 +158,26 @@ def approx_distinct_terms_job(spark: SparkSession, tables_dir: str) -> DataFrame
             .agg(F.approx_count_distinct("term", 0.01).cast("double").alias("approx_terms")))
 
 
+def match_faqs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three FAQ entries closest to each customer message of the current conversations."""
+    messages = split_turns(deduped_of(spark, tables_dir)).where("agent_or_user = 'User'")
+    messages = store(spark, messages.select(F.col("trans_id").alias("id"), "turn_id", "chat"), "messages")
+    return match_faqs(messages, faq_corpus(table(spark, tables_dir, "faq_lines")), stopword_set(table(spark, tables_dir, "stopword_lines")))
+
+
+def predict_departments_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Departments for conversations without one; stores the model and its accuracy on conversations held out."""
+    base = out or scratch_path(spark, "departments")
+    words = store(spark, dep.spoken_words(deduped_of(spark, tables_dir)), "spoken_words")
+    labelled, open_rows = words.where("department is not null"), words.where("department is null")
+    if labelled.isEmpty():
+        return open_rows.select("id", "department", F.lit(None).cast("double").alias("probability")).limit(0)
+    store(spark, dep.held_out_accuracy(labelled), "accuracy", f"{base}/accuracy")
+    model = dep.fit_departments(labelled)
+    model.save(f"{base}/model")
+    return dep.predict_departments(model, open_rows)
+
+
 # --- reference SQL (DuckDB, over the tables registered as views) ----------------------
 # Turns are derived by trying an anchored pattern at every "[" of the chat, which
 # needs no look-ahead, so the SQL shares no parsing logic with split_turns.

@@ -2,8 +2,9 @@
 
 Each archive is one row of a ``binaryFile`` scan, so archives are spread over
 tasks and unpacked in parallel; the archives themselves are only read.  A
-``tar.gz`` cannot be split, so one archive is one task's work, and Spark's
-binary reader limits a single archive to 2 GB.
+``tar.gz`` cannot be split, so one archive is one task's work.  A task holds
+the compressed bytes, at most 2 GB by the limit of Spark's binary reader, and
+passes the lines on in portions.
 """
 
 from __future__ import annotations
@@ -15,27 +16,38 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 LINES_SCHEMA = "archive string, path string, line_no bigint, line string"
+_PORTION = 8 << 20
+_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+
+
+def _archived_lines(archive: str, content: bytes):
+    with tarfile.open(fileobj=io.BytesIO(content), mode="r:*") as tar:
+        for member in tar:
+            if member.isfile():
+                for number, raw in enumerate(tar.extractfile(member), 1):
+                    # Spark's text reader skips a mark at the start of a plain file, too.
+                    raw = raw.removeprefix(_BYTE_ORDER_MARK) if number == 1 else raw
+                    yield archive, member.name, number, raw.removesuffix(b"\n").decode("utf-8", errors="ignore")
 
 
 def _unpack(batches):
     for pdf in batches:
-        archives, paths, numbers, lines = [], [], [], []
         for archive, content in zip(pdf["path"], pdf["content"]):
-            with tarfile.open(fileobj=io.BytesIO(content), mode="r:*") as tar:
-                for member in tar:
-                    if not member.isfile():
-                        continue
-                    data = tar.extractfile(member).read().decode("utf-8", errors="replace")
-                    text = data[:-1] if data.endswith("\n") else data
-                    for i, line in enumerate(text.split("\n") if text else [], 1):
-                        archives.append(archive)
-                        paths.append(member.name)
-                        numbers.append(i)
-                        lines.append(line[:-1] if line.endswith("\r") else line)
-        yield pd.DataFrame({"archive": archives, "path": paths, "line_no": numbers, "line": lines})
+            rows, size = [], 0
+            for row in _archived_lines(archive, content):
+                rows.append(row)
+                size += len(row[3]) + 64
+                if size > _PORTION:
+                    yield pd.DataFrame(rows, columns=["archive", "path", "line_no", "line"])
+                    rows, size = [], 0
+            if rows:
+                yield pd.DataFrame(rows, columns=["archive", "path", "line_no", "line"])
 
 
 def unpack_archives(spark: SparkSession, location: str, glob: str = "*.tar.gz") -> DataFrame:
-    """Lines of every file inside the tar archives at ``location``: ``(archive, path, line_no, line)``."""
-    raw = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(location)
+    """Lines of every file inside the tar archives at ``location``: ``(archive, path, line_no, line)``.
+
+    Only a newline ends a line, and malformed UTF-8 bytes are dropped.
+    """
+    raw = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(location)
     return raw.select("path", "content").mapInPandas(_unpack, LINES_SCHEMA)

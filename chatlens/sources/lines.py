@@ -10,7 +10,7 @@ gives NULL instead of an error.  Rejected lines go to a quarantine relation
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatlens.functions.text import decode_field, field, is_uuid, parse_export_date, tsv_fields
@@ -18,18 +18,26 @@ from chatlens.functions.text import decode_field, field, is_uuid, parse_export_d
 SPACES_ONLY = r"^ *\z"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """Lines of text files (plain or compressed) as ``(path, line_no, line)``.
 
-    ``line_no`` is 1-based within each file.  Numbering needs each file's
-    lines in order, so files are read whole (``wholetext``) and split in the
-    task; a very large single file should be split upstream.
+    Only a newline ends a line.  ``line_no`` is 1-based within each file.  A
+    large file is read in several splits: the lines of each split are counted
+    first, and a running sum over a file's splits gives the number its lines
+    start from, so no task needs a whole file.
     """
-    whole = spark.read.text(path, wholetext=True)
-    files = whole.select(F.input_file_name().alias("path"), F.col("value"))
-    lines = files.select("path", F.posexplode(F.split(F.regexp_replace("value", r"(\r?\n)\z", ""),
-                                                      r"\r?\n", -1)).alias("_i", "line"))
-    return lines.select("path", (F.col("_i") + 1).cast("long").alias("line_no"), "line")
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    rows = reader.text(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+    splits = rows.groupBy("path", "_start").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy("path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("path", "_start", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return rows.join(splits, ["path", "_start"]).select(
+        F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("path"),
+        (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "line")
 
 
 def drop_blank_lines(lines: DataFrame) -> DataFrame:
