@@ -2,10 +2,12 @@
 
     python -m chatlens.cli list
     python -m chatlens.cli run longest_conversations --tables /data/support --out /data/out/longest
+    python -m chatlens.cli load /data/exports --out /data/out/loaded
 
 ``run`` reads the input tables from ``--tables`` and writes the job's result
 as Parquet to ``--out``, which must not exist yet (or prints the first rows
-when ``--out`` is absent).
+when ``--out`` is absent).  ``load`` reads transcript export files and archives
+and writes the ``transcripts`` and ``quarantine`` tables below ``--out``.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import argparse
 import sys
 
 from chatlens.plans import annotation, chat, corpus, knowledge, lsa, streams, topics
+from chatlens.plans.exports import load_export_files
 from chatlens.session import build_session
 
 JOBS = {
@@ -63,6 +66,9 @@ JOBS = {
     "annotate_turns": annotation.annotate_turns_job,
     "entity_mentions": annotation.entity_mentions_job,
     "annotate_with_model": annotation.annotate_with_model_job,
+    "annotation_quality": annotation.annotation_quality_job,
+    "match_faqs": chat.match_faqs_job,
+    "predict_departments": chat.predict_departments_job,
     "entity_graph": knowledge.entity_graph_job,
     "extract_facts": knowledge.extract_facts_job,
     "policy_number_mentions": knowledge.policy_number_mentions_job,
@@ -82,11 +88,18 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True, help="folder holding the input <table>.parquet files")
     run.add_argument("--out", help="where to write the result as Parquet")
     run.add_argument("--master", help="Spark master, when not set by spark-submit")
+    load = sub.add_parser("load", help="load transcript export files and archives")
+    load.add_argument("location", help="folder holding *.tsv files and *.tar.gz archives")
+    load.add_argument("--out", required=True, help="new folder for the transcripts and quarantine tables")
+    load.add_argument("--master", help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
         return 0
     spark = build_session(args.master)
+    if args.command == "load":
+        load_export_files(spark, args.location, args.out)
+        return 0
     result = JOBS[args.job](spark, args.tables)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

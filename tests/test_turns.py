@@ -86,7 +86,10 @@ def test_speaker_role_and_utf8_cleaning(spark):
     from chatlens.functions.text import clean_utf8, speaker_role
     df = spark.createDataFrame([("AGENT", "ok�"), ("bot", "fine"), (None, None)], "r string, t string")
     got = [tuple(r) for r in df.select(speaker_role("r"), clean_utf8("t")).collect()]
-    assert got == [("Agent", "ok"), ("User", "fine"), (None, None)]
+    assert got == [("Agent", "ok\ufffd"), ("User", "fine"), (None, None)]
+    # Deliberately malformed: stray bytes around valid characters, among them U+FFFD and the control character 1.
+    bad = spark.sql("SELECT CAST(X'FF6FE2826BEFBFBD0161C3' AS STRING) AS t")
+    assert bad.select(clean_utf8("t")).first()[0] == "ok\ufffd\x01a"
 
 
 def test_apply_table_function(spark):
