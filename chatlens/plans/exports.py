@@ -6,7 +6,7 @@ import re
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatlens.functions.text import clean_utf8
@@ -23,17 +23,29 @@ from chatlens.sources.sinks import materialize
 def export_lines(spark: SparkSession, location: str) -> DataFrame:
     """Lines ``(path, line_no, line)`` of the ``*.tsv`` files below a folder, plain or in ``*.tar.gz`` archives.
 
-    ``path`` is relative to the folder or the archive.  A file that lies there
-    in several forms is read once, the plain one first.  Malformed UTF-8 bytes
-    are dropped.
+    ``path`` is relative to ``location``; a packed file has the path that
+    unpacking its archive in place would give it.  Files with the same path
+    and the same lines are copies, of which one is read, the plain one first.
+    If their lines differ all are read, and ``path`` names the archive, too.
+    Malformed UTF-8 bytes are dropped.
     """
     root = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", location).rstrip("/") + "/"
-    inside = F.substring(F.col("path"), F.instr("path", F.lit(root)) + F.lit(len(root)), F.length("path"))
+
+    def inside(column: str) -> Column:
+        at = F.instr(column, F.lit(root))
+        return F.when(at > 0, F.substring(F.col(column), at + F.lit(len(root)), F.length(column))).otherwise(F.col(column))
     plain = read_lines(spark, location, "*.tsv").select(
-        F.lit("").alias("archive"), inside.alias("path"), "line_no", clean_utf8("line").alias("line"))
-    lines = store(spark, plain.unionByName(unpack_archives(spark, location)), "export_lines")
-    chosen = lines.groupBy("path").agg(F.min("archive").alias("archive"))
-    return lines.join(chosen, ["path", "archive"], "left_semi").select("path", "line_no", "line")
+        F.lit("").alias("packed"), inside("path").alias("path"), "line_no", clean_utf8("line").alias("line"))
+    member = F.regexp_replace("path", r"^(\./+)+", "")
+    packed = unpack_archives(spark, location).select(
+        F.concat_ws("/", inside("archive"), member).alias("packed"),
+        F.concat(F.regexp_replace(inside("archive"), r"[^/]*\z", ""), member).alias("path"), "line_no", "line")
+    lines = store(spark, plain.unionByName(packed), "export_lines")
+    files = lines.groupBy("path", "packed").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("line_no", "line")).alias("digest"))
+    chosen = (files.groupBy("path", "n", "digest").agg(F.min("packed").alias("packed"))
+              .select("path", "packed", (F.count("*").over(Window.partitionBy("path")) > 1).alias("differ")))
+    name = F.when(F.col("differ") & (F.col("packed") != ""), F.col("packed")).otherwise(F.col("path"))
+    return lines.join(chosen, ["path", "packed"]).select(name.alias("path"), "line_no", "line")
 
 
 def load_transcripts_into(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:

@@ -20,6 +20,7 @@ def _save(path, data):
 
 
 def _archive(path, members):
+    os.makedirs(os.path.dirname(path), exist_ok=True)
     with tarfile.open(path, "w:gz") as tar:
         for name, data in members.items():
             info = tarfile.TarInfo(name)
@@ -38,6 +39,22 @@ def test_plain_and_packed_files_load_alike(spark, scratch):
     assert sorted(map(tuple, rejected)) == [("a b+c/one.tsv", 2, "field_count"), ("two.tsv", 2, "field_count")]
 
 
+def test_archives_with_equally_named_files_all_load(spark, scratch):
+    def record(agent):
+        return f"{ID}\t2016-05-03 14:22:10+00\tClaims\t{agent}\t[User (B)]# hi\nbroken\n".encode()
+    for year in ("2016", "2017"):
+        _archive(f"{scratch}/in/{year}/transcripts.tsv.tar.gz", {"transcripts.tsv": record(year)})
+    for name in ("a", "b", "copy of b"):
+        _archive(f"{scratch}/in/{name}.tar.gz", {"./transcripts.tsv": record(name[-1])})
+    _save(f"{scratch}/in/transcripts.tsv", record("plain"))
+    _save(f"{scratch}/in/2017/transcripts.tsv", record("2017"))
+    got = exports.load_export_files(spark, f"{scratch}/in", f"{scratch}/out").collect()
+    assert sorted(r.agent for r in got) == ["2016", "2017", "a", "b", "plain"]
+    rejected = spark.read.parquet(f"{scratch}/out/quarantine").collect()
+    assert sorted(r.path for r in rejected) == ["2016/transcripts.tsv", "2017/transcripts.tsv", "a.tar.gz/transcripts.tsv",
+                                                "b.tar.gz/transcripts.tsv", "transcripts.tsv"]
+
+
 def test_lines_of_a_file_in_several_splits_are_numbered(spark, scratch):
     lines = [f"line {i} " + "x" * (i % 50) for i in range(5000)]
     _save(f"{scratch}/big.txt", "\n".join(lines).encode())
