@@ -84,11 +84,12 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> D
     places = (found.select("doc", "at", "shingle").join(prefix, "shingle").join(totals, "doc")
               .withColumn("start", F.col("at") - F.col("offset")).where("start >= 0 and start + words <= n_words"))
 
-    # The benchmark shingles that follow each other from a place on must be those of the window.
+    # From a place on, the window's shingles must stand at consecutive positions.
     ahead = W.partitionBy("doc", "size").orderBy("at").rangeBetween(0, length - 1)
-    runs = found.select("doc", F.col("at").alias("start"), "size", F.collect_list("shingle").over(ahead).alias("run"))
+    runs = found.select("doc", F.col("at").alias("start"), "size", F.collect_list(F.struct("at", "shingle")).over(ahead).alias("run"))
+    whole = F.transform("shingles", lambda g, k: F.struct((F.col("start") + k).alias("at"), g.alias("shingle")))
     hits = (places.join(runs, ["doc", "start"]).where("size = least(words, %d)" % SHINGLE)
-            .where(F.slice("run", 1, F.size("shingles")) == F.col("shingles")))
+            .where(F.slice("run", 1, F.size("shingles")) == whole))
     spans = hits.groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("words")).alias("end")))).alias("spans"),
                                     F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
     covered = F.aggregate("spans", F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), lambda done, s: F.struct(
