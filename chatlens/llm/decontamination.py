@@ -41,8 +41,9 @@ def benchmark_windows(benchmark: DataFrame, length: int) -> DataFrame:
     """The distinct windows of all items: ``window`` (its id), ``words`` (its length), ``shingles``, ``items``.
 
     An item of fewer than ``length`` words is one window; one without words has none.
+    Items with a null id have windows, too, but aren't named in ``items``.
     """
-    items = benchmark.where("item_id is not null").select(F.col("item_id").cast("string").alias("item_id"), words_of(F.col("text")).alias("w"))
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), words_of(F.col("text")).alias("w"))
     last = F.greatest(F.size("w") - length, F.lit(0))
     windows = (items.where(F.size("w") > 0)
                .select("item_id", F.explode(F.transform(F.sequence(F.lit(0), last), lambda i: F.slice("w", i + 1, length))).alias("w")))
@@ -57,8 +58,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> D
 
     Returns one row per document: ``doc_id``, ``n_words``, ``n_hit`` (words in
     occurrences), ``n_items`` and ``items`` (ids, as sorted strings, of the
-    items with occurring windows) and ``contaminated``.  Null and empty texts
-    and items have no words.  Rows equal in ``doc_id`` and text give one row.
+    items with occurring windows) and ``contaminated``.  Items with a null id
+    count in ``n_hit`` and ``contaminated`` only.  Null and empty texts and
+    items have no words.  Rows equal in ``doc_id`` and text give one row.
     """
     windows = stored(benchmark_windows(benchmark, length), "windows")
     sizes = [r[0] for r in windows.select(F.least("words", F.lit(SHINGLE))).distinct().collect()]  # of 1, 2 and 3
