@@ -4,13 +4,15 @@ The templates' word runs are winnowed (of each few neighbouring runs the one
 with the least hash is kept) into an inverted index.  Documents are winnowed
 alike; where a fingerprint is in the index, the template is laid over the
 document at that place and aligned within a narrow band, which allows for
-inserted, missing and changed words.
+inserted, missing and changed words.  Long templates get a wider band, and
+are only aligned where a hundredth of their words or more are shared
+fingerprints: common phrases of theirs stand in many texts.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import defaultdict
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,15 +39,15 @@ def fingerprints(hashes: np.ndarray) -> np.ndarray:
     return np.unique(np.arange(len(views)) + NEIGHBOURS - 1 - views.argmin(axis=1))
 
 
-def align(template: np.ndarray, words: np.ndarray, at: int) -> tuple[int, int, int]:
+def align(template: np.ndarray, words: np.ndarray, at: int, band: int = BAND) -> tuple[int, int, int]:
     """Match ``template`` in order against ``words`` near the diagonal that starts at ``at``.
 
     Returns how many words match, and the span of words from the first to the
     last match.  Among equally good alignments the shortest wins.
     """
-    low = at - BAND
+    low = at - band
     # A cell holds the matches so far, then the start (late is better), then the end (early is better).
-    best = np.zeros(2 * BAND + 1, np.int64)
+    best = np.zeros(2 * band + 1, np.int64)
     field = 1 << 20
     for i, word in enumerate(template):
         place = np.arange(i, i + len(best))
@@ -69,6 +71,7 @@ class Index:
         words = Words(pa.array([text for _, text in templates], pa.string()), APART, fold=True)
         hashes = words.hashes()
         self.templates = [hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
+        self.counts = [np.unique(template, return_counts=True) for template in self.templates]
         self.places = defaultdict(list)
         for number, template in enumerate(self.templates):
             runs = sequence_hashes(template, RUN_WORDS)
@@ -76,22 +79,43 @@ class Index:
                 self.places[int(runs[at])].append((number, int(at)))
         self.known = np.array(sorted(self.places), np.uint64)
 
+    def common_words(self, number: int, words: np.ndarray) -> int:
+        """How many words of a template are among ``words``, in any order: the most that an alignment can match."""
+        values, counts = self.counts[number]
+        words = np.sort(words)
+        return int(np.minimum(counts, np.searchsorted(words, values, "right") - np.searchsorted(words, values)).sum())
+
     def matches(self, hashes: np.ndarray) -> list[tuple[int, int, str, float]]:
         """``(first word, end word, license, coverage)`` of a text's licences; of overlapping ones the longest match."""
         runs = sequence_hashes(hashes, RUN_WORDS)
         at = np.flatnonzero(np.isin(runs, self.known)) if len(runs) else np.zeros(0, np.int64)
         if not len(at):
             return []
-        tried, found = set(), []
+        starts = defaultdict(list)
         for place in at[np.isin(at, fingerprints(hashes))]:
             for number, offset in self.places[int(runs[place])]:
-                start = int(place) - offset
-                # Most fingerprints of one occurrence lie on the same diagonal and need one alignment.
-                if (number, start) in tried:
+                starts[number].append(int(place) - offset)
+        found: list[tuple[int, float, int, int, str]] = []
+        for number in sorted(starts, key=lambda n: -len(self.templates[n])):
+            template, places = self.templates[number], sorted(starts[number])
+            size = len(template)
+            band, least, wanted = max(BAND, size // 50), max(1, size // 100), LEAST_COVERAGE * size
+            if len(places) < least or len(hashes) < wanted:
+                continue
+            tried: list[int] = []
+            # Most fingerprints of one occurrence lie on the same diagonal and need one alignment.
+            for start, _ in Counter(places).most_common():
+                low, high = max(0, start - band), min(len(hashes), start + size + band)
+                if (high - low < wanted or any(abs(start - other) <= band - BAND for other in tried)
+                        or bisect_right(places, start + band) - bisect_left(places, start - band) < least
+                        # A match here would overlap a longer one, which goes first, or a long text's own best place.
+                        or any((count > size or band > BAND and name == self.names[number]) and high - low - max(0, min(high, end) - max(low, first)) < wanted
+                               for count, _, first, end, name in found)
+                        or self.common_words(number, hashes[low:high]) < wanted):
                     continue
-                tried.add((number, start))
-                count, first, end = align(self.templates[number], hashes, start)
-                coverage = count / len(self.templates[number])
+                tried.append(start)
+                count, first, end = align(template, hashes, start, band)
+                coverage = count / size
                 if coverage >= LEAST_COVERAGE:
                     found.append((count, coverage, first, end, self.names[number]))
         chosen: list[tuple[int, int, str, float]] = []
