@@ -38,7 +38,18 @@ PART = re.compile(TERM, re.A)
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "pass": 0.8, "secret": 1.0, "token": 0.9, "apikey": 1.0,
              "accesskey": 1.0, "privatekey": 1.0, "secretkey": 1.0, "signingkey": 1.0, "encryptionkey": 1.0, "credential": 0.9,
              "credentials": 0.9, "auth": 0.7, "authorization": 0.8, "bearer": 0.9, "key": 0.5, "salt": 0.6}
-PLACEHOLDER = re.compile(r"^(?:[$%<{].*|(.)\1*|(?:your|my|change|example|sample|dummy|test|todo|none|null|true|false|xxx).*|https?:.*)$", re.I | re.A)
+#: A variable's name, told from a random value by being made of words.
+VARIABLE = r"(?-i:[A-Z]+(?:_[A-Z]+)*+\d{0,2}|[a-z]+(?:_[a-z]+|[A-Z][a-z]+)*+\d{0,2})(?![A-Za-z0-9_])"
+REFERENCE = (rf"\$?\{{\{{[^{{}}]*+\}}\}}|[$%#]?\{{[^{{}}]*+\}}|[$%]\([^()]*+\)s?|<[a-z][^<>]*+>|<%[^%]*+%>|%{VARIABLE}%"
+             rf"|\${VARIABLE}(?:(?:->|::|\.)\$?{VARIABLE})*+")
+#: Words that make up placeholders, longer ones before their beginnings.
+FILLERS = "|".join(sorted("""your my me it this that the a change changeme example sample dummy test testing todo none null true false here insert enter
+    replace fake default value string text placeholder password passwd pwd passphrase pass secret token api key access private public
+    signing encryption auth authorization bearer credential credentials salt user username name id db database client server app
+    application service account admin account login email com org net only not real""".split(), key=lambda w: (-len(w), w)))
+#: Whole values that stand for a secret: references to variables, one repeated character, filler words and a short number, URLs.
+PLACEHOLDER = re.compile(rf"""(?:(?:(?>{REFERENCE})[-_.:/@]*+)+|(.)\1*|(?:your|my|change|example|sample|dummy|test|todo|none|null|true|false|xxx+)
+    (?:[-_.:/@]*+(?>{FILLERS}|xxx+))*+[-_.:/@]*+\d{{0,4}}[-_.!]*|https?://.*)""", re.I | re.A | re.X)
 LEAST_SCORE = 0.5
 
 
@@ -50,7 +61,7 @@ def name_weight(name: str) -> float:
 
 def literal_strength(value: str) -> float:
     """0 for short, plain or placeholder values, up to 1 for long random ones."""
-    if len(value) < 8 or PLACEHOLDER.match(value) or " " in value:
+    if len(value) < 8 or PLACEHOLDER.fullmatch(value) or " " in value:
         return 0.0
     entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
     kinds = sum(any(test(c) for c in value) for test in (str.islower, str.isupper, str.isdigit)) + any(not c.isalnum() for c in value)
