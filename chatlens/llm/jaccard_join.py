@@ -17,7 +17,8 @@ less good and prefixes dearer; results are the same.
 Groups of copies aren't expanded into pairs.  Documents with equal sets are
 represented by one of them, and within a posting list everybody is compared
 with one hub first.  Only documents which that leaves in another component
-are paired further.
+are paired further, and only if what they share with the hub, and what they
+have that isn't in it nor theirs alone, leaves room for a link.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.llm.components import connected_components
-from chatlens.llm.near_duplicates import shingle_sets, similarities
+from chatlens.llm.near_duplicates import own_shingles, shingle_sets, similarities
 from chatlens.llm.tables import stored
 from chatlens.llm.words import slices
 
@@ -45,7 +46,7 @@ MOST_MATCHES = 8
 POSTING_COST = 16
 _BUFFERED = 1 << 22
 _PREFIX = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()),
-                     ("own", pa.int64()), ("matches", pa.int32()), ("tokens", pa.list_(pa.int64()))])
+                     ("matches", pa.int32()), ("tokens", pa.list_(pa.int64()))])
 
 
 def sketch_bits(docs: DataFrame) -> int:
@@ -120,7 +121,7 @@ def choose_prefix(shingles: np.ndarray, level: np.ndarray, percent: int) -> tupl
 
 
 def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document its number of shingles, a digest of their set, how many are certainly its own, and its prefix."""
+    """Per document its number of shingles, a digest of their set, how many shared ones it asks for, and its prefix."""
     bits = sketch_bits(docs)
     sketch = docs.sparkSession.sparkContext.broadcast(frequency_levels(docs, width, bits))
 
@@ -133,20 +134,14 @@ def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 cell = (found >> np.uint64(64 - bits)).astype(np.int64)
                 level = levels[cell >> 1] >> ((cell & 1) * 4).astype(np.uint8) & 15
                 matches, tokens = choose_prefix(found, level, percent) if len(found) else (0, found)
-                rows.append((len(found), a, b, int((level == 1).sum()), matches, tokens.view(np.int64)))
-            n, a, b, own, matches, tokens = zip(*rows)
+                rows.append((len(found), a, b, matches, tokens.view(np.int64)))
+            n, a, b, matches, tokens = zip(*rows)
             ends = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), *(pa.array(x, pa.int64()) for x in (n, a, b, own)), pa.array(matches, pa.int32()),
+                [part.column(0), *(pa.array(x, pa.int64()) for x in (n, a, b)), pa.array(matches, pa.int32()),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(tokens)))], schema=_PREFIX)
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_a long, set_b long, own long, matches int, tokens array<long>")
-
-
-def _possible(percent: int, a: str, b: str) -> str:
-    """Whether two documents' sizes leave room for a link: what only one of them has can't be shared."""
-    room = f"least({a}.n_shingles - {a}.own, {b}.n_shingles - {b}.own)"
-    return f"100 * {room} >= {percent} * ({a}.n_shingles + {b}.n_shingles - {room})"
+        run, "doc_id long, n_shingles long, set_a long, set_b long, matches int, tokens array<long>")
 
 
 def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -168,18 +163,32 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     chosen = stored(signed.join(sets, ["set_a", "set_b", "doc_id"], "left_semi").where("size(tokens) > 0")
                     .dropDuplicates(["set_a", "set_b", "doc_id"]).drop("set_a", "set_b"), "representatives")
 
-    postings = chosen.select("doc_id", "n_shingles", "own", "matches", F.explode("tokens").alias("token"))
-    hubs = postings.groupBy("token").agg(F.min(F.struct("own", "doc_id")).alias("hub"), F.count("*").alias("n")).where("n > 1")
-    postings = stored(postings.join(hubs.select("token", F.col("hub.doc_id").alias("hub")), "token"), "postings")
-
-    to_hub = postings.where("doc_id <> hub").select("doc_id", "hub").distinct()
-    to_hub = (to_hub.join(chosen.alias("a"), "doc_id").join(chosen.withColumnRenamed("doc_id", "hub").alias("b"), "hub")
-              .where(_possible(percent, "a", "b"))
-              .where("size(array_intersect(a.tokens, b.tokens)) >= least(a.matches, b.matches)")
-              .select(F.col("doc_id").alias("u"), F.col("hub").alias("v")))
-    links = _linked(to_hub, docs, width, percent)
-    groups = connected_components(links)
-    others = _linked(_apart(postings, groups, percent), docs, width, percent)
+    postings = chosen.select("doc_id", F.explode("tokens").alias("token"))
+    shared = postings.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
+    postings = stored(postings.join(shared, "token", "left_semi"), "postings")
+    own = own_shingles(docs.join(postings.select("doc_id").distinct(), "doc_id", "left_semi"), width)
+    chosen = stored(chosen.join(postings.select("doc_id").distinct(), "doc_id", "left_semi").join(own, "doc_id", "left").fillna(0, ["own"])
+                    .where(f"100 * (n_shingles - own) >= {percent} * n_shingles"), "sharers")
+    postings = postings.join(chosen.select("doc_id", "n_shingles", "own", "matches"), "doc_id")
+    hubs = postings.groupBy("token").agg(F.min(F.struct("own", "doc_id"))["doc_id"].alias("hub"))
+    postings = stored(postings.join(hubs, "token").where("doc_id <> hub"), "hubs")
+
+    room = "least(a.n_shingles - a.own, b.n_shingles - b.own)"
+    met = (postings.select("doc_id", "hub").distinct().join(chosen.alias("a"), "doc_id").join(chosen.withColumnRenamed("doc_id", "hub").alias("b"), "hub")
+           .select(F.col("doc_id").alias("u"), F.col("hub").alias("v"), "a.n_shingles", "a.own",
+                   # The most that documents without a link can share.
+                   F.expr(f"({percent} * (a.n_shingles + b.n_shingles) - 1) div {100 + percent}").alias("at_most"),
+                   F.expr(f"100 * {room} >= {percent} * (a.n_shingles + b.n_shingles - {room}) and "
+                          "size(array_intersect(a.tokens, b.tokens)) >= least(a.matches, b.matches)").alias("worth")))
+    met = stored(met, "met")
+    compared = stored(similarities(met.where("worth").select("u", "v"), docs, width), "similarities")
+    similar = f"100 * common >= {percent} * either"
+    groups = connected_components(compared.where(similar).select("u", "v"))
+    met = (met.join(compared, ["u", "v"], "left")
+           .select(F.col("u").alias("doc_id"), F.col("v").alias("hub"), F.coalesce("common", "at_most").alias("with_hub"),
+                   F.expr("n_shingles - own - coalesce(common, 0)").alias("beside")))
+    pairs = stored(_apart(postings.join(met, ["doc_id", "hub"]), groups, percent), "candidates")
+    others = stored(similarities(pairs, docs, width), "similarities").where(similar).select("u", "v")
     if not others.isEmpty():
         groups = connected_components(groups.union(others))
 
@@ -189,18 +198,14 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
             .select("doc_id", "n_shingles", F.expr("if(doc_id is null, null, coalesce(if(n_shingles > 0, least, null), doc_id))").alias("component_id")))
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``(u, v)`` whose full sets are similar."""
-    found = stored(similarities(stored(pairs, "candidates"), docs, width), "similarities")
-    return found.where(f"100 * common >= {percent} * either").select("u", "v")
-
-
 def _apart(postings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs that share enough of their prefixes and are still in different components.
 
     Of such a pair at least one document isn't in the component of a posting
     list's hub, so each shared shingle brings up the pair exactly once.  Sizes
     are part of the join key: partners stand in the same or the next class.
+    Two documents share at most what both share with the hub (``with_hub``)
+    and what both have beside it (``beside``).
     """
     group = groups.select(F.col("u").alias("doc_id"), F.col("v").alias("group"))
     known = (postings.join(group, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
@@ -209,8 +214,10 @@ def _apart(postings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
              .withColumn("class", F.floor(F.log("n_shingles") / (1.001 * math.log(100 / min(percent, 99))))))
     known = stored(known, "components_met")
     outliers = known.where("outlier").withColumn("class", F.explode(F.expr("sequence(class - 1, class + 1)")))
+    room = "least(least(a.with_hub, b.with_hub) + least(a.beside, b.beside), a.n_shingles - a.own, b.n_shingles - b.own)"
     return (outliers.alias("a").join(known.alias("b"), ["token", "class"])
-            .where("a.group <> b.group and (a.doc_id > b.doc_id or not b.outlier)").where(_possible(percent, "a", "b"))
+            .where("a.group <> b.group and (a.doc_id > b.doc_id or not b.outlier)")
+            .where(f"100 * {room} >= {percent} * (a.n_shingles + b.n_shingles - {room})")
             .groupBy(F.greatest("a.doc_id", "b.doc_id").alias("u"), F.least("a.doc_id", "b.doc_id").alias("v"))
             .agg(F.count("*").alias("shared"), F.min(F.least("a.matches", "b.matches")).alias("asked"))
             .where("shared >= asked").select("u", "v"))
