@@ -2,8 +2,11 @@ import io
 import os
 import tarfile
 
+import pytest
+
 from chatlens.operators.turns import split_turns
 from chatlens.plans import exports
+from chatlens.sources import archives
 from chatlens.sources.lines import read_lines
 from tests.helpers import bag
 
@@ -81,3 +84,29 @@ def test_reload_leaves_nothing_of_the_old_relations(spark, scratch):
         assert bag(turns.collect()) == bag(split_turns(exports.relation(spark, scratch, "transcripts")).collect()) and turns.count() == 2
         assert [r.name for r in exports.relation(spark, scratch, "agents").collect()] == ["Ana"]
         assert {r.doc_id for r in exports.relation(spark, scratch, "sentences").collect()} == {f"{ID}_1"}
+
+
+def test_archives_are_read_as_streams(spark, scratch, monkeypatch):
+    """A large file and odd bytes, with an Arrow batch of three lines at a time."""
+    big = b"".join(b"%d \r%s\n" % (i, b"x\0y" * (i % 400)) for i in range(20000))
+    _archive(f"{scratch}/in/a b+c.tar.gz", {"empty": b"", "big.tsv": big, "end": b"no newline"})
+    _archive(f"{scratch}/in/other.tar.gz", {"mark": b"\xef\xbb\xbfone\n\n\ntwo"})
+    monkeypatch.setattr("chatlens.sources.archives._PORTION", 1000)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = archives.unpack_archives(spark, f"{scratch}/in")
+        assert "content" not in got._jdf.queryExecution().toString()
+        rows = sorted((r.archive.rsplit("/", 1)[1], r.path, r.line_no, r.line) for r in got.collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = [("a b+c.tar.gz", "big.tsv", i, line) for i, line in enumerate(big.decode().split("\n")[:-1], 1)]
+    want += [("a b+c.tar.gz", "end", 1, "no newline")] + [("other.tar.gz", "mark", i, x) for i, x in enumerate(["one", "", "", "two"], 1)]
+    assert rows == want
+
+
+def test_cut_off_archive_is_an_error(spark, scratch):
+    _archive(f"{scratch}/whole.tar.gz", {"a.tsv": os.urandom(50000)})
+    with open(f"{scratch}/whole.tar.gz", "rb") as f:
+        _save(f"{scratch}/in/cut.tar.gz", f.read()[:20000])
+    with pytest.raises(Exception):
+        archives.unpack_archives(spark, f"{scratch}/in").collect()
