@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from chatlens.llm.tables import stored, without
+from chatlens.llm.tables import row_by_row, stored, without
 
 #: What stands between words: every ASCII character but letters and digits.
 APART = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -106,7 +106,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> D
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
     """The documents without any benchmark passage, with all their columns."""
-    return without(docs, benchmark_hits(docs, benchmark, length).where("contaminated and doc_id is not null"))
+    return row_by_row(docs, lambda rows: without(rows, benchmark_hits(rows, benchmark, length).where("contaminated")))
 
 
 def benchmark_hits_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.llm.tables import keep_decided, stored
+from chatlens.llm.tables import row_by_row, stored, without
 
 #: A chunk ends after a blank that follows one of a few letters, 1,024 to 4,096 characters from its start.
 CHUNK = r"(?s).{1024,4095}?(?<=[\p{L}&&[a-dk-mx-zA-F]]\s)|.{1,4096}"
@@ -48,8 +48,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group of identical texts, with all its columns; rows without ``doc_id`` stay."""
-    return keep_decided(docs, exact_duplicates(docs))
+    """One document of each group of identical texts, with all its columns."""
+    return row_by_row(docs, lambda rows: without(rows, exact_duplicates(rows).where("not kept")))
 
 
 def exact_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

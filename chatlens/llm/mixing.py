@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from chatlens.llm.tables import stored
+from chatlens.llm.tables import row_by_row, stored
 
 #: Stretches of each source's random order that are summed on their own, so that no task holds a whole source.
 STRETCHES = 1024
@@ -29,15 +29,16 @@ def source_targets(sizes: DataFrame, budget: float | None = None, most: float =
     the others by weight.  Sources are taken in the order in which they reach
     their caps; there is one row per source, so the window is small.
     """
-    by_cap = W.orderBy(F.col("cap") / F.col("weight"), "source")
+    reached = F.coalesce(F.try_divide("cap", "weight"), F.lit(0.0))
+    by_cap = W.orderBy(reached, "source")
     everyone = W.partitionBy()
     total = F.lit(float(budget)) if budget is not None else F.sum("source_size").over(everyone).cast("double")
-    left = (sizes.withColumn("cap", F.col("source_size") * F.lit(float(most))).withColumn("total", total)
+    left = (sizes.withColumn("cap", F.when(F.col("weight") > 0, F.col("source_size") * F.lit(float(most))).otherwise(0.0)).withColumn("total", total)
             .withColumn("full", F.coalesce(F.sum("cap").over(by_cap.rowsBetween(W.unboundedPreceding, -1)), F.lit(0.0)))
             .withColumn("open", F.sum("weight").over(by_cap.rowsBetween(W.currentRow, W.unboundedFollowing)))
-            .withColumn("level", (F.col("total") - F.col("full")) / F.col("open"))
-            .withColumn("capped", F.col("cap") <= F.col("level") * F.col("weight"))
-            .withColumn("shared", F.min(F.when(~F.col("capped"), F.struct(F.col("cap") / F.col("weight"), "source", "level")))
+            .withColumn("level", F.try_divide(F.col("total") - F.col("full"), "open"))
+            .withColumn("capped", F.coalesce(F.col("cap") <= F.col("level") * F.col("weight"), F.lit(True)))
+            .withColumn("shared", F.min(F.when(~F.col("capped"), F.struct(reached, "source", "level")))
                         .over(everyone)["level"]))
     return left.select("source", "source_size",
                        F.when(F.col("capped"), F.col("cap")).otherwise(F.col("shared") * F.col("weight")).alias("target"))
@@ -88,9 +89,13 @@ def mixed(docs: DataFrame, **options) -> DataFrame:
 
     ``mix_words`` is how many of the text's words the copy contributes, from
     its start: all, except where the budget ends inside the document.
-    Documents without ``doc_id`` or words are left out.
+    Documents without words are left out.
     """
-    copies = (mix_sources(docs, **options).where("taken > 0 and doc_id is not null").dropDuplicates(["doc_id"])
+    return row_by_row(docs, lambda rows: _copies(rows, **options))
+
+
+def _copies(docs: DataFrame, **options) -> DataFrame:
+    copies = (mix_sources(docs, **options).where("taken > 0")
               .select("doc_id", "size", "taken", F.explode(F.sequence(F.lit(0).cast("long"), F.expr("(taken - 1) div size"))).alias("copy"),
                       F.col("finish").alias("first_finish"), (F.col("source_size") / F.col("target")).alias("round"))
               .select("doc_id", F.least("size", F.expr("taken - copy * size")).alias("mix_words"),

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.llm.components import connected_components
-from chatlens.llm.tables import keep_decided, stored
+from chatlens.llm.tables import row_by_row, stored, without
 from chatlens.llm.words import Words, mix, random_values, sequence_hashes, slices
 
 BANDS, BAND_VALUES = 40, 6
@@ -197,8 +197,8 @@ def _outlier_pairs(members: DataFrame, to_hub: DataFrame, groups: DataFrame, per
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """One document of each group of near-duplicates, with all its columns; rows without ``doc_id`` stay."""
-    return keep_decided(docs, near_duplicates(docs, **options))
+    """One document of each group of near-duplicates, with all its columns."""
+    return row_by_row(docs, lambda rows: without(rows, near_duplicates(rows, **options).where("not kept")))
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +21,22 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(stored(ids.select("doc_id").distinct(), "dropped_ids"), "doc_id", "left_anti").select(*docs.columns)
 
 
-def keep_decided(docs: DataFrame, decided: DataFrame) -> DataFrame:
-    """The documents marked ``kept`` in ``decided``, a row per row of ``docs``; a repeated ``doc_id`` stays once."""
-    ids = stored(decided.where("doc_id is not null").groupBy("doc_id")
-                 .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n")), "decisions")
-    repeated = ids.where("kept and n > 1")
-    chosen = without(docs, ids.where("not kept or n > 1"))
+def row_by_row(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``choose(docs)``, with every row judged on its own although decisions are made by ``doc_id``.
+
+    While ``choose`` runs, rows without ``doc_id`` or with one that others
+    have too carry an id that no other row has; afterwards they have their own again.
+    """
+    given = "given_id"
+    while given in docs.columns:
+        given += "_"
+    repeated = stored(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null")
+                      .select(F.col("doc_id").alias(given)), "repeated_ids")
     if repeated.isEmpty():
-        return chosen
-    return chosen.unionByName(docs.join(repeated.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns))
+        return choose(docs)
+    same = F.col("doc_id").eqNullSafe(F.col(given))
+    above = F.lit(max(0, docs.agg(F.max("doc_id")).first()[0] or 0))
+    renamed = stored(docs.join(repeated, same, "left_semi").withColumn(given, F.col("doc_id"))
+                     .withColumn("doc_id", above + 1 + F.monotonically_increasing_id()), "renamed")
+    chosen = choose(docs.join(repeated, same, "left_anti").withColumn(given, F.col("doc_id")).unionByName(renamed))
+    return chosen.withColumn("doc_id", F.col(given)).drop(given)

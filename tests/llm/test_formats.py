@@ -47,7 +47,16 @@ def test_mix_meets_targets_and_repeats(spark):
     assert sorted(map(str, got)) == sorted(map(str, mix_sources(docs.repartition(7)).collect()))
     parts = mixed(docs)
     assert parts.columns == [*docs.columns, "mix_words"]
-    assert sum(r.mix_words for r in parts.collect()) == sum(r.taken for r in got if r.doc_id is not None)
+    assert sum(r.mix_words for r in parts.collect()) == sum(r.taken for r in got)
+
+
+def test_source_without_weight_gives_nothing(spark):
+    docs = spark.createDataFrame([(i, "one two three", "abc"[i % 3]) for i in range(90)], "doc_id long, text string, source string")
+    weights = spark.createDataFrame([("a", 1), ("b", 2)], "source string, weight int")
+    taken = {s: 0 for s in "abc"}
+    for r in mix_sources(docs, weights).collect():
+        taken[r.source] += r.taken
+    assert taken == {"a": 90, "b": 180, "c": 0}
 
 
 def test_mixing_nothing(spark):
