@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.functions.text import TURN_PARTS_PATTERN, TURN_PATTERN, TURN_SPAN_PATTERN, encode_field
+from chatlens.functions.text import TURN_PARTS_PATTERN, TURN_PATTERN, TURN_SPAN_PATTERN, WHOLE_TURN_SPAN_PATTERN, encode_field
 
 #: The banner that opens web-chat transcripts; turns containing it are not annotated.
 CHAT_ORIGIN_BANNER = '<p align="center">Chat Origin:'
@@ -20,7 +20,7 @@ CHAT_ORIGIN_BANNER = '<p align="center">Chat Origin:'
 TURN_COLUMNS = ["trans_id", "agent_or_user", "name", "chat", "turn_id", "reply_to"]
 
 
-def turn_arrays(df: DataFrame, chat_col: str = "chat") -> DataFrame:
+def turn_arrays(df: DataFrame, chat_col: str = "chat", keep_brackets: bool = False) -> DataFrame:
     """Add ``_roles``, ``_names`` and ``_texts``: the parts of every turn marker, in text order.
 
     One scan of the chat captures every turn's whole span; role, name and text
@@ -28,7 +28,7 @@ def turn_arrays(df: DataFrame, chat_col: str = "chat") -> DataFrame:
     Per-conversation metrics read these arrays directly, which keeps them
     narrow (no explode, no shuffle).
     """
-    spans = F.regexp_extract_all(F.col(chat_col), F.lit(TURN_SPAN_PATTERN), 1)
+    spans = F.regexp_extract_all(F.col(chat_col), F.lit(WHOLE_TURN_SPAN_PATTERN if keep_brackets else TURN_SPAN_PATTERN), 1)
     parts = TURN_PARTS_PATTERN
     d = df.withColumn("_spans", spans)
     return (d.withColumn("_roles", F.transform("_spans", lambda x: F.regexp_extract(x, parts, 1)))
@@ -42,15 +42,16 @@ def turn_count(chat_col: str = "chat"):
     return F.coalesce(F.size(F.regexp_extract_all(F.col(chat_col), F.lit(TURN_PATTERN), 1)), F.lit(0))
 
 
-def split_turns(transcripts: DataFrame, id_col: str = "id", chat_col: str = "chat") -> DataFrame:
+def split_turns(transcripts: DataFrame, id_col: str = "id", chat_col: str = "chat", keep_brackets: bool = False) -> DataFrame:
     """One row per turn marker of every transcript row, repeats included.
 
     ``turn_id`` counts a row's matches from 1 in text order and ``reply_to`` is
     ``turn_id - 1`` (0 for the first turn).  NULL, empty or marker-free chats
     give no rows.  Text before the first marker is ignored, a turn's text ends
-    at the next ``[`` of any kind, and characters are kept as they are.
+    at the next ``[`` of any kind, and characters are kept as they are.  With
+    ``keep_brackets`` it ends only at a ``[`` that starts a turn.
     """
-    matched = turn_arrays(transcripts.select(F.col(id_col).alias("trans_id"), chat_col), chat_col)
+    matched = turn_arrays(transcripts.select(F.col(id_col).alias("trans_id"), chat_col), chat_col, keep_brackets)
     zipped = F.arrays_zip(F.col("_roles"), F.col("_names"), F.col("_texts"))
     exploded = matched.select("trans_id", F.posexplode(zipped).alias("_pos", "_t"))
     return exploded.select(

@@ -17,7 +17,7 @@ from chatlens.plans.common import store
 from chatlens.session import scratch_path
 from chatlens.sources.archives import unpack_archives
 from chatlens.sources.lines import parse_transcript_lines, read_lines
-from chatlens.sources.sinks import materialize
+from chatlens.sources.sinks import beside, finished, materialize
 
 
 def export_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -96,3 +96,28 @@ def reload_relations(spark: SparkSession, root: str, lines: DataFrame, lexicon:
     transcripts = load_transcripts_into(spark, lines, f"{root}/{build}")
     build_relations(spark, root, transcripts, lexicon, gazetteer, build)
     return relation(spark, root, "turns")
+
+
+def resume_relations(spark: SparkSession, root: str, transcripts: DataFrame, lexicon: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Finish a stopped build of the relations below ``root``, and tell what was done with each.
+
+    A relation is kept if its write has ended and what it derives from wasn't
+    written again since.  The others are built beside what the stopped run
+    left, and :func:`chatlens.sources.sinks.finished` says where each one is.
+    Returns ``relation, action`` (``kept`` or ``built``) ``, n_rows``.
+    """
+    derived = {"transcripts": (None, lambda _: transcripts), "agents": ("transcripts", derive_agents), "turns": ("transcripts", split_turns),
+               "sentences": ("turns", lambda turns: annotate_turns(annotatable_turns(turns), lexicon, gazetteer))}
+    tables, written, rows = {}, {None: ""}, []
+    for name, (source, derive) in derived.items():
+        path = f"{root}/{name}"
+        done = finished(spark, path)
+        # What stands after the name tells the order of writes; a first write has nothing there.
+        if done and done.removeprefix(path) >= written[source]:
+            action, tables[name] = "kept", spark.read.parquet(done)
+        else:
+            done = beside(path)
+            action, tables[name] = "built", materialize(derive(tables.get(source)), done, "error", spark)
+        written[name] = done.removeprefix(path)
+        rows.append((name, action, tables[name].count()))
+    return spark.createDataFrame(rows, "relation string, action string, n_rows bigint")

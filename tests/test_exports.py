@@ -6,7 +6,7 @@ import pytest
 
 from chatlens.operators.turns import split_turns
 from chatlens.plans import exports
-from chatlens.sources import archives
+from chatlens.sources import archives, sinks
 from chatlens.sources.lines import read_lines
 from tests.helpers import bag
 
@@ -110,3 +110,32 @@ def test_cut_off_archive_is_an_error(spark, scratch):
         _save(f"{scratch}/in/cut.tar.gz", f.read()[:20000])
     with pytest.raises(Exception):
         archives.unpack_archives(spark, f"{scratch}/in").collect()
+
+
+@pytest.mark.parametrize("stopped", ["transcripts", "turns", "sentences", None])
+def test_stopped_builds_are_finished(spark, scratch, stopped):
+    schema = "id string, date timestamp, department string, agent string, chat string"
+    transcripts = spark.createDataFrame([(ID, None, None, "Ana", "[User (B)]# one [Agent (C)]# two")] * 2 + [(OTHER, None, None, None, None)], schema)
+    lexicon, gazetteer = spark.createDataFrame([], "token string, pos string, lemma string"), spark.createDataFrame([], "phrase string, tag string")
+    names = ["transcripts", "agents", "turns", "sentences"]
+    whole = exports.resume_relations(spark, f"{scratch}/whole", transcripts, lexicon, gazetteer).collect()
+    assert [tuple(r) for r in whole] == [("transcripts", "built", 3), ("agents", "built", 2), ("turns", "built", 4), ("sentences", "built", 4)]
+    for name in names:
+        table = spark.read.parquet(sinks.finished(spark, f"{scratch}/whole/{name}"))
+        # A write that is stopped leaves some of its rows and no mark of success.
+        rest = table.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false") if name == stopped else table.write
+        rest.parquet(f"{scratch}/cut/{name}")
+    actions = {r.relation: r.action for r in exports.resume_relations(spark, f"{scratch}/cut", transcripts, lexicon, gazetteer).collect()}
+    rebuilt = {"transcripts": names, "turns": ["turns", "sentences"], "sentences": ["sentences"], None: []}[stopped]
+    assert actions == {n: "built" if n in rebuilt else "kept" for n in names}
+    for name in names:
+        tables = [spark.read.parquet(sinks.finished(spark, f"{scratch}/{root}/{name}")) for root in ("whole", "cut")]
+        assert bag(tables[0].collect()) == bag(tables[1].collect())
+    assert {r.action for r in exports.resume_relations(spark, f"{scratch}/cut", transcripts, lexicon, gazetteer).collect()} == {"kept"}
+
+
+def test_do_builds_again_after_a_stopped_write(spark, scratch):
+    df = spark.range(5)
+    df.limit(2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/t")
+    assert sinks.materialize(df, f"{scratch}/t", "do").count() == 5
+    assert sinks.materialize(spark.range(9), f"{scratch}/t", "do").count() == 5
