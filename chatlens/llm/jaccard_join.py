@@ -187,7 +187,7 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     met = (met.join(compared, ["u", "v"], "left")
            .select(F.col("u").alias("doc_id"), F.col("v").alias("hub"), F.coalesce("common", "at_most").alias("with_hub"),
                    F.expr("n_shingles - own - coalesce(common, 0)").alias("beside")))
-    pairs = stored(_apart(postings.join(met, ["doc_id", "hub"]), groups, percent), "candidates")
+    pairs = stored(_apart(met.join(chosen, "doc_id"), groups, percent), "candidates")
     others = stored(similarities(pairs, docs, width), "similarities").where(similar).select("u", "v")
     if not others.isEmpty():
         groups = connected_components(groups.union(others))
@@ -198,29 +198,28 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
             .select("doc_id", "n_shingles", F.expr("if(doc_id is null, null, coalesce(if(n_shingles > 0, least, null), doc_id))").alias("component_id")))
 
 
-def _apart(postings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _apart(met: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs that share enough of their prefixes and are still in different components.
 
-    Of such a pair at least one document isn't in the component of a posting
-    list's hub, so each shared shingle brings up the pair exactly once.  Sizes
-    are part of the join key: partners stand in the same or the next class.
-    Two documents share at most what both share with the hub (``with_hub``)
-    and what both have beside it (``beside``).
+    Documents that share a shingle have met the same hub, and at least one of
+    such a pair isn't in the hub's component.  Two documents share at most
+    what both share with the hub (``with_hub``) and what both have beside it
+    (``beside``).  Sizes are part of the join key: partners stand in the same
+    or the next class.
     """
     group = groups.select(F.col("u").alias("doc_id"), F.col("v").alias("group"))
-    known = (postings.join(group, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+    known = (met.join(group, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
              .join(group.select(F.col("doc_id").alias("hub"), F.col("group").alias("hub_group")), "hub", "left")
              .withColumn("outlier", F.expr("group <> coalesce(hub_group, hub)"))
              .withColumn("class", F.floor(F.log("n_shingles") / (1.001 * math.log(100 / min(percent, 99))))))
     known = stored(known, "components_met")
     outliers = known.where("outlier").withColumn("class", F.explode(F.expr("sequence(class - 1, class + 1)")))
     room = "least(least(a.with_hub, b.with_hub) + least(a.beside, b.beside), a.n_shingles - a.own, b.n_shingles - b.own)"
-    return (outliers.alias("a").join(known.alias("b"), ["token", "class"])
+    return (outliers.alias("a").join(known.alias("b"), ["hub", "class"])
             .where("a.group <> b.group and (a.doc_id > b.doc_id or not b.outlier)")
             .where(f"100 * {room} >= {percent} * (a.n_shingles + b.n_shingles - {room})")
-            .groupBy(F.greatest("a.doc_id", "b.doc_id").alias("u"), F.least("a.doc_id", "b.doc_id").alias("v"))
-            .agg(F.count("*").alias("shared"), F.min(F.least("a.matches", "b.matches")).alias("asked"))
-            .where("shared >= asked").select("u", "v"))
+            .where("size(array_intersect(a.tokens, b.tokens)) >= least(a.matches, b.matches)")
+            .select(F.greatest("a.doc_id", "b.doc_id").alias("u"), F.least("a.doc_id", "b.doc_id").alias("v")).distinct())
 
 
 def jaccard_classes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
