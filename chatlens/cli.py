@@ -15,7 +15,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from chatlens.plans import annotation, chat, corpus, knowledge, lsa, streams, topics
+from chatlens.plans import annotation, chat, conversations, corpus, knowledge, lsa, parsing, streams, topics
 from chatlens.plans.exports import load_export_files
 from chatlens.session import build_session
 
@@ -48,6 +48,13 @@ JOBS = {
     "load_transcripts": corpus.load_transcripts_job,
     "load_quarantine": corpus.load_quarantine_job,
     "import_sentences": corpus.import_sentences_job,
+    "parse_sentences": parsing.parse_sentences_job,
+    "chat_facts": parsing.chat_facts_job,
+    "company_places": knowledge.company_places_job,
+    "link_customers": conversations.link_customers_job,
+    "summarize_conversations": conversations.summarize_conversations_job,
+    "rising_terms": conversations.rising_terms_job,
+    "lda_topic_count": topics.lda_topic_count_job,
     "import_quarantine": corpus.import_quarantine_job,
     "faq_duplicates": corpus.faq_duplicates_job,
     "imported_entity_mentions": corpus.imported_entity_mentions_job,
