@@ -57,47 +57,3 @@ def null_safe_anti_join(left: DataFrame, right: DataFrame, cols: list[str]) -> D
         term = left[c].eqNullSafe(r[f"_r_{c}"])
         cond = term if cond is None else cond & term
     return left.join(r, cond, "left_anti")
-
-
-# --- write-once micro-batch output ------------------------------------------------------
-
-COMMITS = T.StructType([T.StructField("batch", T.StringType()), T.StructField("batch_id", T.LongType())])
-
-
-def committed(spark: SparkSession, root: str) -> dict[int, str]:
-    """Committed micro-batches of an output folder: batch id -> data folder (the first commit wins)."""
-    log = read_parquet_or_none(spark, f"{root}/commits", COMMITS)
-    if log is None:
-        return {}
-    out: dict[int, str] = {}
-    for r in log.collect():
-        b = int(r["batch_id"])
-        if b not in out or r["batch"] < out[b]:
-            out[b] = r["batch"]
-    return out
-
-
-def write_once(spark: SparkSession, root: str, batch_id: int, df: DataFrame) -> None:
-    """Write one micro-batch's output unless that batch is already committed.
-
-    Each attempt writes a folder of its own and then records it in the commit
-    log, so a batch replayed after a stop is either skipped (it committed) or
-    written again beside the unlisted leftovers of the stopped attempt; no
-    folder is ever overwritten or removed.
-    """
-    if batch_id in committed(spark, root):
-        return
-    name = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(
-        f"{root}/data/{name}")
-    spark.createDataFrame([(name, batch_id)], COMMITS).write.mode("append").parquet(f"{root}/commits")
-
-
-def read_committed(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """Rows of the committed micro-batches (those before ``before`` when given), with ``batch_id``."""
-    batches = committed(spark, root)
-    names = [n for b, n in sorted(batches.items()) if before is None or b < before]
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    if not names:
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(*[f"{root}/data/{n}" for n in names])

@@ -65,16 +65,3 @@ def test_unpack_archives_round_trip(spark, scratch):
     got = sorted((r.path, r.line_no, r.line) for r in unpack_archives(spark, folder).collect())
     want = sorted((p, i + 1, line) for p, ls in files.items() for i, line in enumerate(ls))
     assert got == want and sorted(os.listdir(folder)) == before
-
-
-def test_write_once_skips_replays_and_ignores_leftovers(spark, scratch):
-    from chatlens.sources.batches import committed, read_committed, write_once
-    root = f"{scratch}/out"
-    schema = spark.createDataFrame([], "x int").schema
-    write_once(spark, root, 0, spark.createDataFrame([(1,)], schema))
-    write_once(spark, root, 0, spark.createDataFrame([(99,)], schema))
-    spark.createDataFrame([(7, 1)], "x int, batch_id long").write.parquet(f"{root}/data/000000000001-stopped")
-    write_once(spark, root, 1, spark.createDataFrame([(2,)], schema))
-    assert sorted(committed(spark, root)) == [0, 1]
-    assert sorted((r.x, r.batch_id) for r in read_committed(spark, root, schema).collect()) == [(1, 0), (2, 1)]
-    assert [r.x for r in read_committed(spark, root, schema, before=1).collect()] == [1]
