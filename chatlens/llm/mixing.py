@@ -1,16 +1,19 @@
 """Mix sources to target weights by weighted fair queueing.
 
-Each source's documents are put in a fixed random order.  A document's
-virtual finish time is its source's cumulative size so far, divided by the
-source's target, so at any moment all sources have delivered the same share
-of their targets.  The mix is the documents in order of finish time, cut at
-virtual time 1, when the total budget is used up.  A source whose target
-exceeds its size starts again from its first document.
+Each source's documents are put in a fixed random order and delivered in
+small pieces.  A piece's virtual finish time is its source's cumulative size
+so far, divided by the source's target, so at any moment all sources have
+delivered the same share of their targets.  The mix is what comes first in
+the order of finish times over all sources, cut where the total budget is
+used up.  A source whose target exceeds its size starts again from its first
+document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -18,6 +21,10 @@ from chatlens.llm.tables import row_by_row, stored
 
 #: Stretches of each source's random order that are summed on their own, so that no task holds a whole source.
 STRETCHES = 1024
+#: A source delivers its target in at least this many pieces if it has the words; it misses the target by one at most.
+PIECES = 4096
+#: Ranges of finish times that are summed at once when looking for the cut.
+RANGES = 4096
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -44,6 +51,44 @@ def source_targets(sizes: DataFrame, budget: float | None = None, most: float =
                        F.when(F.col("capped"), F.col("cap")).otherwise(F.col("shared") * F.col("weight")).alias("target"))
 
 
+def pieces_of(most: float) -> Column:
+    """Every piece of a document in each of its copies: ``served`` (its words so far), ``words``, ``end``, ``finish``."""
+    step = F.greatest(F.lit(1), F.ceil(F.col("target") / PIECES))
+
+    def piece(copy: Column, n: Column) -> Column:
+        upto = F.least(n * step, F.col("size"))
+        end = copy * F.col("source_size") + F.col("start") + upto
+        return F.struct((copy * F.col("size") + upto).alias("served"), (upto - (n - 1) * step).alias("words"), end.alias("end"),
+                        (end / F.col("target")).alias("finish"))
+    numbers = F.sequence(F.lit(1).cast("long"), F.ceil(F.col("size") / step))
+    copies = F.sequence(F.lit(0).cast("long"), F.lit(math.ceil(most) - 1).cast("long"))
+    every = F.flatten(F.transform(copies, lambda copy: F.transform(numbers, lambda n: piece(copy, n))))
+    within = F.filter(every, lambda p: p["end"] <= F.round(F.col("source_size") * F.lit(float(most))))
+    return F.when((F.col("size") > 0) & (F.col("target") > 0), within)
+
+
+def cut_time(pieces: DataFrame, budget: float) -> float:
+    """The finish time at which the pieces, in order of ``finish``, use up the budget; infinite if they never do.
+
+    The order is cut without sorting: sums over ranges of finish times tell in
+    which range the budget ends, and that range is divided again until it holds
+    a single finish time.
+    """
+    # Nearly all of the budget is served by time 1; what comes after time 2 is one range of its own.
+    low, high, served = 0.0, 2.0, 0
+    while True:
+        number = F.least(F.floor((F.col("finish") - low) / ((high - low) / RANGES)), F.lit(RANGES))
+        ranges = pieces.groupBy(number.alias("range")).agg(F.sum("words").alias("words"), F.min("finish").alias("low"), F.max("finish").alias("high"))
+        upto = ranges.withColumn("upto", F.sum("words").over(W.orderBy("range")) + served)
+        found = upto.where(F.col("upto") >= F.lit(float(budget))).orderBy("range").first()
+        if found is None:
+            return math.inf
+        if found.low == found.high:
+            return found.high
+        low, high, served = found.low, found.high, found.upto - found.words
+        pieces = pieces.where(F.col("finish").between(low, high))
+
+
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, budget: float | None = None, most: float = 3.0,
                 seed: int = 17) -> DataFrame:
     """Decide how many words of each document enter the mix.
@@ -59,7 +104,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, budget: float
     """
     sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
                         F.xxhash64(F.lit(seed), "doc_id", F.length("text")).alias("place"))
-    sized = sized.withColumn("stretch", F.pmod(F.shiftrightunsigned("place", 1), F.lit(STRETCHES)))
+    sized = stored(sized.withColumn("stretch", F.pmod(F.shiftrightunsigned("place", 1), F.lit(STRETCHES))), "sizes")
     stretches = sized.groupBy("source", "stretch").agg(F.sum("size").alias("stretch_size"))
     sizes = stretches.groupBy("source").agg(F.sum("stretch_size").alias("source_size"))
     if weights is None:
@@ -73,14 +118,16 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, budget: float
     starts = starts.join(targets.withColumnRenamed("s", "name"), F.col("s").eqNullSafe(F.col("name"))).drop("name")
     order = W.partitionBy("source", "stretch").orderBy("place", "doc_id", "size").rowsBetween(W.unboundedPreceding, 0)
     placed = (sized.withColumn("within", F.sum("size").over(order))
-              .join(starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("stretch") == F.col("t"))))
-    end = F.col("before") + F.col("within")
-    due = F.round("target").cast("long")
-    rounds = F.coalesce(F.floor(F.try_divide(due, F.col("source_size"))), F.lit(0))
-    # Every full pass over the source takes the document once; the last pass takes what lies before the cut.
-    last = F.greatest(F.lit(0), F.least(F.col("size"), due - rounds * F.col("source_size") - end + F.col("size")))
-    return (placed.withColumn("taken", (rounds * F.col("size") + last).cast("long"))
-            .withColumn("finish", F.try_divide(end, F.col("target")))
+              .join(starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("stretch") == F.col("t")))
+              .select("doc_id", "source", "size", "source_size", "target", (F.col("before") + F.col("within") - F.col("size")).alias("start")))
+    placed = stored(placed, "queues")
+    if budget is None:
+        budget = placed.agg(F.sum("size")).first()[0] or 0
+    pieces = pieces_of(most)
+    cut = cut_time(placed.select(F.explode(pieces).alias("p")).select("p.words", "p.finish"), budget) if budget > 0 else 0.0
+    last = F.array_max(F.filter(pieces, lambda p: p["finish"] <= F.lit(cut)))["served"]
+    return (placed.withColumn("taken", F.coalesce(last, F.lit(0)).cast("long"))
+            .withColumn("finish", F.try_divide(F.col("start") + F.col("size"), F.col("target")))
             .select("doc_id", "source", "size", "source_size", "target", "taken", "finish"))
 
 

@@ -1,5 +1,8 @@
 """Chat formatting round trips, and source mixing."""
 
+import random
+from collections import Counter
+
 import pytest
 
 from chatlens.llm.chat_format import format_conversations, read_conversations
@@ -61,3 +64,21 @@ def test_source_without_weight_gives_nothing(spark):
 
 def test_mixing_nothing(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_mix_is_cut_in_the_order_of_finish_times(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join("w" * rng.choice([0, 1, 3, 9, 40])), rng.choice(["a", "b", "b", "b", None])) for i in range(200)]
+    for budget, most in ((None, 3.0), (300, 3.0), (10**9, 2.5), (0, 3.0)):
+        got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), budget=budget, most=most).collect()
+        words = []  # one piece for each word, as the targets are small
+        for r in got:
+            if r.size and r.target:
+                start = round(r.finish * r.target) - r.size
+                words += [((k * r.source_size + start + n) / r.target, r.doc_id) for k in range(3) for n in range(1, r.size + 1)
+                          if k * r.source_size + start + n <= most * r.source_size + 0.5]
+        words.sort(key=lambda w: w[0])
+        total = sum(r.size for r in got) if budget is None else budget
+        cut = words[total - 1][0] if 0 < total <= len(words) else (float("inf") if total else 0)
+        taken = Counter(i for finish, i in words if finish <= cut)
+        assert {r.doc_id: r.taken for r in got} == {r.doc_id: taken[r.doc_id] for r in got}
