@@ -66,7 +66,7 @@ the {title} along with this {work}."""
 
 
 #: Licences whose whole text is a file in ``texts``.
-_WHOLE = ["AGPL-3.0", "Apache-2.0", "CC0-1.0", "EPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0",
+_WHOLE = ["Apache-2.0", "CC0-1.0", "EPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0",
           "Unlicense"]
 
 #: License name and text; a license may have several texts: the whole one, and parts and notices that stand alone.
@@ -74,6 +74,7 @@ TEMPLATES = [
     ("MIT", _GRANT + "\n" + _AS_IS),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
+    ("MIT", "Under the terms of the MIT License."),
     ("BSD-2-Clause", _SOURCE_AND_BINARY + "\n" + _BSD_AS_IS),
     ("BSD-2-Clause", _SOURCE_AND_BINARY),
     ("BSD-3-Clause", _SOURCE_AND_BINARY + "\n" + _ENDORSE + "\n" + _BSD_AS_IS),

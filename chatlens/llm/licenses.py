@@ -7,6 +7,9 @@ document at that place and aligned within a narrow band, which allows for
 inserted, missing and changed words.  Long templates get a wider band, and
 are only aligned where a hundredth of their words or more are shared
 fingerprints: common phrases of theirs stand in many texts.
+
+Licences of one family share most of their words.  So the few words that tell
+them apart, names and version numbers, have to agree besides.
 """
 
 from __future__ import annotations
@@ -28,6 +31,15 @@ APART = bytes(c for c in range(128) if not chr(c).isalnum())
 RUN_WORDS, NEIGHBOURS = 3, 3
 BAND = 12
 LEAST_COVERAGE = 0.8
+#: Templates of fewer words have to match whole.
+SHORT_WORDS = 20
+#: Templates of fewer words are notices, which name their licence and its version.
+NOTICE_WORDS = 250
+#: Words that name licences, or restrict them.
+NAMING = """affero apache artistic attribution bsd cc commons creative eclipse epl european gnu isc lesser mit mozilla mpl nc nd noderivatives
+    noderivs noncommercial sa sharealike""".split()
+#: Version numbers as words.
+NUMBERS = [f"{v}{n}" for v in ("", "v") for n in range(100)]
 
 
 def fingerprints(hashes: np.ndarray) -> np.ndarray:
@@ -63,6 +75,10 @@ def align(template: np.ndarray, words: np.ndarray, at: int, band: int = BAND) ->
     return found // (field * field), low + found // field % field, low + field - found % field
 
 
+def _hashes_of(words: list[str]) -> np.ndarray:
+    return Words(pa.array(words, pa.string()), APART, fold=True).hashes()
+
+
 class Index:
     """Fingerprints of all templates: where each stands in which of them."""
 
@@ -72,6 +88,8 @@ class Index:
         hashes = words.hashes()
         self.templates = [hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
         self.counts = [np.unique(template, return_counts=True) for template in self.templates]
+        self.naming, self.numbers, self.gnu = _hashes_of(NAMING), _hashes_of(NUMBERS), _hashes_of(["gnu"])[0]
+        self.telling = [self.telling_words(template) for template in self.templates]
         self.places = defaultdict(list)
         for number, template in enumerate(self.templates):
             runs = sequence_hashes(template, RUN_WORDS)
@@ -85,6 +103,24 @@ class Index:
         words = np.sort(words)
         return int(np.minimum(counts, np.searchsorted(words, values, "right") - np.searchsorted(words, values)).sum())
 
+    def telling_words(self, words: np.ndarray) -> tuple[Counter, Counter]:
+        """How often each naming word stands in a text, and each number.  What follows "GNU" names a licence too."""
+        names = np.isin(words, self.naming)
+        names[1:] |= words[:-1] == self.gnu
+        return Counter(words[names].tolist()), Counter(words[np.isin(words, self.numbers)].tolist())
+
+    def same_license(self, number: int, words: np.ndarray) -> bool:
+        """Whether the matched words name the template's licence.
+
+        They may hold no naming word that the template lacks; those of a
+        notice hold all of its naming words and numbers.  Templates that name
+        no licence tell by their text alone.
+        """
+        (names, numbers), (found, found_numbers) = self.telling[number], self.telling_words(words)
+        if not names:
+            return True
+        return found <= names and (len(self.templates[number]) >= NOTICE_WORDS or (names <= found and numbers <= found_numbers))
+
     def matches(self, hashes: np.ndarray) -> list[tuple[int, int, str, float]]:
         """``(first word, end word, license, coverage)`` of a text's licences; of overlapping ones the longest match."""
         runs = sequence_hashes(hashes, RUN_WORDS)
@@ -99,7 +135,7 @@ class Index:
         for number in sorted(starts, key=lambda n: -len(self.templates[n])):
             template, places = self.templates[number], sorted(starts[number])
             size = len(template)
-            band, least, wanted = max(BAND, size // 50), max(1, size // 100), LEAST_COVERAGE * size
+            band, least, wanted = max(BAND, size // 50), max(1, size // 100), (LEAST_COVERAGE if size >= SHORT_WORDS else 1) * size
             if len(places) < least or len(hashes) < wanted:
                 continue
             tried: list[int] = []
@@ -116,7 +152,7 @@ class Index:
                 tried.append(start)
                 count, first, end = align(template, hashes, start, band)
                 coverage = count / size
-                if coverage >= LEAST_COVERAGE:
+                if count >= wanted and self.same_license(number, hashes[first:end]):
                     found.append((count, coverage, first, end, self.names[number]))
         chosen: list[tuple[int, int, str, float]] = []
         for count, coverage, first, end, name in sorted(found, key=lambda x: (-x[0], -x[1], x[2:])):
@@ -130,7 +166,7 @@ def license_spans(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES)
     """``doc_id`` and ``licenses`` (``license, coverage, start, end``) per row of ``docs``.
 
     ``coverage`` is the share of the template's words found in order, at least
-    0.8; the span counts code points, the end exclusive.  Words are compared
+    0.8, and 1 for notices of a single short sentence; the span counts code points, the end exclusive.  Words are compared
     with A-Z in lower case and without punctuation.  Null and empty texts have
     none.  ``templates`` are pairs of a license and a text of three words or
     more; they are sent to every task.
