@@ -2,11 +2,13 @@
 
 Three patterns catch the usual forms.  Beyond them, source and configuration
 syntax is read into pairs of a name and a literal: ``name = "..."``,
-``name: ...``, ``"name": "..."``, typed declarations, strings joined by
-``+``.  A name given another name's value takes over its literal, so a
-constant that only later reaches a sensitive name is found where it is
-written.  A literal is reported if the names it reaches are sensitive and it
-looks like a secret rather than a word or a placeholder.
+``name: ...``, ``"name": "..."``, ``x["name"] = ...``, typed declarations,
+strings joined by ``+``, ``setName("...")``, ``put("name", "...")``,
+``<name>...</name>`` and PEM blocks.  A name given another name's value takes
+over its literal, wherever that one is defined, so a constant that reaches a
+sensitive name is found where it is written.  A literal is reported if the
+names it reaches are sensitive and it looks like a secret rather than a word,
+a sentence or a placeholder.
 """
 
 from __future__ import annotations
@@ -32,8 +34,12 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 NAME = r"[A-Za-z_$][\w$.-]*+"
 STRING = r""""(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'"""
 TERM = rf"(?:{STRING}|[^\s\"',;#(){{}}\[\]+]++)"
-PAIR = re.compile(rf"""(?<![\w$.-])["']?({NAME})["']?[ \t]*+(?::[ \t]*+{NAME}[ \t]*+(?==))?(?::=|=>|=(?!=)|:(?!:))[ \t]*+({TERM}(?:[ \t]*+\+[ \t]*+{TERM})*+)""", re.A)
+PAIR = re.compile(rf"""(?<![\w$.-])["']?({NAME})(?:["']\]?)?[ \t]*+(?::[ \t]*+{NAME}[ \t]*+(?==))?(?::=|=>|=(?!=)|:(?!:))[ \t]*+({TERM}(?:[ \t]*+\+[ \t]*+{TERM})*+)""", re.A)
 PART = re.compile(TERM, re.A)
+#: A setter named for what it sets, or a call with a quoted name and a value.
+CALL = re.compile(rf"""(?<![\w$])(?:set_?+([A-Za-z_$][\w$]*+)\(|[A-Za-z_$][\w$]*+\([ \t]*+["']({NAME})["'][ \t]*+,)[ \t]*+({STRING})[ \t]*+\)""", re.A)
+ELEMENT = re.compile(r"<([A-Za-z_][\w.:-]*+)(?:\s[^<>]*+)?>\s*+([^<>]++)</\1\s*+>", re.A)
+PEM = re.compile(r"-----BEGIN (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----((?:[^-]|-(?!----))*+)-----END [A-Z0-9 ]++-----")
 #: Parts of names that tell of secrets, and what each adds to a literal's score.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "pass": 0.8, "secret": 1.0, "token": 0.9, "apikey": 1.0,
              "accesskey": 1.0, "privatekey": 1.0, "secretkey": 1.0, "signingkey": 1.0, "encryptionkey": 1.0, "credential": 0.9,
@@ -51,6 +57,9 @@ FILLERS = "|".join(sorted("""your my me it this that the a change changeme examp
 PLACEHOLDER = re.compile(rf"""(?:(?:(?>{REFERENCE})[-_.:/@]*+)+|(.)\1*|(?:your|my|change|example|sample|dummy|test|todo|none|null|true|false|xxx+)
     (?:[-_.:/@]*+(?>{FILLERS}|xxx+))*+[-_.:/@]*+\d{{0,4}}[-_.!]*|https?://.*)""", re.I | re.A | re.X)
 LEAST_SCORE = 0.5
+#: Words of messages and labels, which no passphrase of random words holds.
+PROSE = {*FILLERS.split("|"), *"""and are but can cannot could does expired for forgot from has have incorrect invalid its least long match missing must
+    new not old please required reset should show that too two use was were will with wrong you""".split()}
 
 
 def name_weight(name: str) -> float:
@@ -68,13 +77,27 @@ def literal_strength(value: str) -> float:
     return min(1.0, entropy / 4) * (0.4 if kinds < 2 else 1.0)
 
 
+def passphrase(value: str) -> bool:
+    """Four or more words that make no sentence."""
+    words = value.lower().split()
+    return len(words) >= 4 and all(len(w) > 2 and w.replace("-", "").isalnum() and w not in PROSE for w in words)
+
+
+def is_secret(name: str, value: str) -> bool:
+    weight = name_weight(name)
+    if weight == 1 and " " in value:
+        return passphrase(value)
+    return weight > 0 and weight * literal_strength(value) >= LEAST_SCORE
+
+
 def assigned_literals(text: str) -> Iterator[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through other names."""
     known: dict[str, tuple[str, int, int]] = {}
+    open_names: list[tuple[str, str]] = []
     for match in PAIR.finditer(text):
-        value, at, end = "", None, None
+        value, at, end, parts = "", None, None, 0
         for part in PART.finditer(text, *match.span(2)):
-            raw = part.group()
+            raw, parts = part.group(), parts + 1
             if raw[0] in "\"'":
                 piece = (raw[1:-1], part.start() + 1, part.end() - 1)
             else:
@@ -82,8 +105,35 @@ def assigned_literals(text: str) -> Iterator[tuple[int, int]]:
             value += piece[0]
             at, end = (piece[1:] if at is None else (min(at, piece[1]), max(end, piece[2])))
         known[match[1]] = (value, at, end)
-        if (weight := name_weight(match[1])) and weight * literal_strength(value) >= LEAST_SCORE:
+        if is_secret(match[1], value):
             yield at, end
+        elif parts == 1 and text[at - 1:at] not in ("'", '"') and name_weight(match[1]):
+            open_names.append((match[1], value))
+    # Names whose value is defined further down.
+    ends: dict[str, str] = {}
+    for name, value in open_names:
+        path = []
+        while value in known and value not in ends:
+            ends[value] = value  # ends circles
+            path.append(value)
+            value = known[value][0]
+        last = ends.get(value, path[-1] if path else None)
+        ends.update(dict.fromkeys(path, last))
+        if last is not None and is_secret(name, known[last][0]):
+            yield known[last][1:]
+
+
+def called_literals(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of literals handed to setters, or written between the tags of an element or the marks of a private key."""
+    for match in CALL.finditer(text) if "(" in text else ():
+        if is_secret(match[1] or match[2], match[3][1:-1]):
+            yield match.start(3) + 1, match.end(3) - 1
+    for match in ELEMENT.finditer(text) if "</" in text else ():
+        if is_secret(match[1], value := match[2].rstrip()):
+            yield match.start(2), match.start(2) + len(value)
+    for match in PEM.finditer(text) if "PRIVATE KEY" in text else ():
+        if literal_strength("".join(match[1].split())) >= LEAST_SCORE:
+            yield match.span()
 
 
 def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
@@ -96,11 +146,18 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
+    literals = set(called_literals(text))
     if "=" in text or ":" in text:
-        base = sorted(found)
-        for start, end in sorted(set(assigned_literals(text))):
-            if not any(a <= start and end <= b for a, _, b in base):
-                found.append((start, 3, end))
+        literals.update(assigned_literals(text))
+    reach = 0
+    base = iter(sorted(found))
+    following = next(base, None)
+    for start, end in sorted(literals, key=lambda s: (s[0], -s[1])):
+        while following and following[0] <= start:
+            reach, following = max(reach, following[2]), next(base, None)
+        if end > reach:
+            found.append((start, 3, end))
+            reach = end
     return sorted(found)
 
 
