@@ -7,6 +7,9 @@ the corpus's own keys produce are encoded in a second level, the listed keys
 that this one catches in a third, and so on until a level catches nothing
 wrong.  Membership is then exact for every key of the corpus, and a url is
 judged within its row, without a join.
+
+A list too long for one cascade is split by a hash of its keys.  The pages then
+pass the parts' cascades one after another, carrying the best rule so far.
 """
 
 from __future__ import annotations
@@ -21,8 +24,9 @@ from chatlens.llm.tables import stored
 
 #: Rules of the standard job: host, path prefix, verdict.
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
-#: Each level is sent to every task, so it may hold at most this many bits (16 MB).
-LEVEL_BITS = 1 << 27
+#: Each level is sent to every task, so a cascade holds at most this many rules.  A level of as many has some 50 MB at
+#: most, where the corpus has a trillion keys for each rule, and usually a few.
+CASCADE_RULES = 1 << 21
 
 
 def host_of(url: Column) -> Column:
@@ -51,8 +55,6 @@ class Level:
     def __init__(self, keys: DataFrame, count: int, others: int, number: int):
         self.seeds = [number * 64 + k for k in range(max(1, math.ceil(math.log2(max(2, others / count)))))]
         self.bits = 64 * math.ceil(count * len(self.seeds) / math.log(2) / 64)
-        if self.bits > LEVEL_BITS:
-            raise ValueError(f"{count} rules are more than one cascade holds; apply the list in parts")
         cells = keys.select(F.explode(F.array(*self._cells(F.col("key")))).alias("cell"))
         words = dict(cells.groupBy(F.shiftright("cell", 6)).agg(F.bit_or(F.expr("shiftleft(1L, cast(cell % 64 as int))"))).collect())
         # One text literal instead of a literal per word keeps the plan small; Spark folds it into one array.
@@ -89,7 +91,7 @@ class Cascade:
         return answer
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, cascade_rules: int = CASCADE_RULES) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to rows with a ``url``.
 
     ``rules`` has ``host``, ``path`` and ``verdict`` (``block`` or ``allow``).
@@ -98,7 +100,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     host, and ``block`` if a rule is listed with both verdicts.  Urls that no
     rule fits are not on the list and are allowed.  A url that is null or has
     no ``://`` has an empty host and path.  Columns of those names in
-    ``pages`` are replaced.
+    ``pages`` are replaced.  Of more than ``cascade_rules`` rules, about as
+    many at a time are applied to all pages.
     """
     rules = rules.where("host is not null and path is not null").withColumn("key", F.concat("host", "path"))
     lengths = sorted(r[0] for r in rules.select(F.length("path")).distinct().collect())
@@ -106,10 +109,25 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     if not lengths:
         return pages.withColumn("rule", F.lit(None).cast("string")).withColumn("verdict", F.lit("allow"))
     keys = keys_of(F.col("host"), F.col("path"), lengths)
-    listed = Cascade(rules, pages.select("host", "path").distinct().select(F.explode(keys).alias("k")).select("k.key"))
-    blocked = Cascade(rules.where("verdict = 'block'"), rules.select("key"))
-    return (pages.withColumn("rule", F.array_max(F.filter(keys, lambda k: listed.holds(k["key"])))["key"])
-            .withColumn("verdict", F.when(F.col("rule").isNotNull() & blocked.holds(F.col("rule")), "block").otherwise("allow")))
+    universe = pages.select("host", "path").distinct().select(F.explode(keys).alias("k")).select("k.key")
+    parts = math.ceil(rules.count() / cascade_rules)
+    if parts > 1:
+        rules, universe = stored(rules, "rules"), stored(universe.distinct(), "url_keys")
+    rule, verdict = F.col("rule"), F.lit("allow")
+    for number in range(parts):
+        def here(key: Column, number: int = number) -> Column:
+            return F.pmod(F.xxhash64(F.lit("part"), key), F.lit(parts)) == number if parts > 1 else F.lit(True)
+        own = rules.where(here(F.col("key")))
+        listed = Cascade(own, universe.where(here(F.col("key"))))
+        blocked = Cascade(own.where("verdict = 'block'"), own.select("key"))
+        longest = F.array_max(F.filter(keys, lambda k: here(k["key"]) & listed.holds(k["key"])))
+        pages = pages.withColumn("rule", F.greatest(rule, longest) if number else longest)
+        blocks = F.when(blocked.holds(rule["key"]), "block").otherwise("allow")
+        pages = pages.withColumn("verdict", F.when(rule.isNotNull() & here(rule["key"]), blocks).otherwise(verdict))
+        verdict = F.col("verdict")
+        if number < parts - 1:
+            pages = stored(pages, "judged")
+    return pages.withColumn("rule", rule["key"])
 
 
 def judge_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
