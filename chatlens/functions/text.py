@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 __all__ = [
-    "JAVA_WS", "UNICODE_WS", "TURN_PATTERN", "TURN_SPAN_PATTERN", "WHOLE_TURN_SPAN_PATTERN", "TURN_PARTS_PATTERN", "UUID_PATTERN", "EXPORT_DATE_PATTERN",
+    "JAVA_WS", "UNICODE_WS", "WS_CHARACTERS", "TURN_PATTERN", "TURN_SPAN_PATTERN", "WHOLE_TURN_SPAN_PATTERN", "TURN_PARTS_PATTERN", "UUID_PATTERN", "EXPORT_DATE_PATTERN",
     "TAG_PATTERN", "col_of", "strip_trailing_tabs", "tsv_fields", "field",
     "decode_escapes", "decode_field", "encode_field", "is_uuid", "parse_export_date",
     "strip_tags", "letter_words", "long_words", "count_ws_runs", "is_blank",
@@ -23,6 +23,8 @@ JAVA_WS = r"[ \t\n\x0B\f\r]"
 #: Whitespace in the Unicode sense (White_Space property), for word and token rules.
 UNICODE_WS = (r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
               r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{1C}-\x{1F}]")
+#: The characters of ``UNICODE_WS``.
+WS_CHARACTERS = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 #: A speaker turn: ``[Agent (name)]# text`` or ``[User (name)]# text``.  The
 #: pattern is a look-ahead so that every ``[`` is tried on its own and
