@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatlens.functions.text import decode_escapes, strip_tags
 from chatlens.operators import lsa
+from chatlens.operators.neighbours import similar_documents
 from chatlens.operators.terms import DOC_KEYS, lemma_bags
 from chatlens.operators.vectors import (document_term_counts, document_tfidf, term_idf,
                                         tfidf_vectors, vocabulary)
@@ -138,7 +139,7 @@ def related_terms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def similar_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = lsa_run(spark, tables_dir, adhoc_documents(spark, tables_dir))
-    return lsa.similar_documents(run.bags, run.model, ("path", "line_no"))
+    return similar_documents(lsa.document_vectors(run.bags, run.model, ("path", "line_no")))
 
 
 # --- reference SQL (DuckDB, over the tables registered as views) ----------------------
