@@ -52,6 +52,7 @@ JOBS = {
     "chat_facts": parsing.chat_facts_job,
     "company_places": knowledge.company_places_job,
     "link_customers": conversations.link_customers_job,
+    "repeated_details": conversations.repeated_details_job,
     "summarize_conversations": conversations.summarize_conversations_job,
     "rising_terms": conversations.rising_terms_job,
     "lda_topic_count": topics.lda_topic_count_job,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.functions.text import long_words
-from chatlens.operators.customers import link_customers
+from chatlens.operators.customers import link_customers, repeated_details
 from chatlens.operators.summaries import rising_terms, summarize_conversations
 from chatlens.operators.terms import remove_stopwords
 from chatlens.operators.turns import split_turns
@@ -21,6 +21,11 @@ def link_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return link_customers(current, split_turns(current))
 
 
+def repeated_details_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Policy numbers and e-mail addresses that customers had to give more than once."""
+    return repeated_details(split_turns(deduped_of(spark, tables_dir).select("id", "chat")))
+
+
 def summarize_conversations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three turns that sum up each current conversation, bracketed text included."""
     turns = store(spark, split_turns(deduped_of(spark, tables_dir).select("id", "chat"), keep_brackets=True), "whole_turns")

@@ -81,3 +81,30 @@ def test_rising_terms_equal_sql(spark, data_root):
         want = db.sql(jobs.RISING_TERMS_SQL).fetchall()
     got = jobs.rising_terms_job(spark, folder).collect()
     assert len(want) > 100 and bag(got) == bag(want)
+
+
+def test_details_that_customers_repeat(spark, tables):
+    from chatlens.operators.customers import quoted_contacts, repeated_details
+    from chatlens.operators.turns import split_turns
+    from chatlens.plans.common import table
+    # Made-up chats for the test.
+    made_up = [("a", "[User (X)]# PL-1111-2222 and x@example.com [User (X)]# PL-1111-2222 [Agent (Y)]# number? [Agent (Y)]# hello? "
+                     "[User (X)]# PL-1111-2222, PL-1111-2222 [Agent (Y)]# mail? [User (X)]# X@example.com"),
+               ("b", "[Agent (Y)]# PL-1111-2222? [User (X)]# yes, PL-1111-2222"), ("c", None), ("d", "")]
+    chats = spark.createDataFrame(made_up, "id string, chat string")
+    assert sorted(map(tuple, repeated_details(split_turns(chats)).collect())) == [
+        ("a", "PL-1111-2222", 1, 5, 2), ("a", "x@example.com", 1, 7, 3)]
+    turns = split_turns(table(spark, tables, "transcripts").dropDuplicates(["id"])).cache()
+    expected, seen = [], {}
+    for r in turns.withColumn("details", quoted_contacts(turns["chat"])).orderBy("trans_id", "turn_id").collect():
+        state = seen.setdefault(r.trans_id, {"answers": []})
+        if r.agent_or_user == "Agent":
+            state["answers"].append(r.turn_id)
+            continue
+        for detail in set(r.details):
+            first = state.setdefault(detail, r.turn_id)
+            between = sum(first < a for a in state["answers"])
+            if between:
+                expected.append((r.trans_id, detail, first, r.turn_id, between))
+    assert sorted(map(tuple, repeated_details(turns).collect())) == sorted(expected)
+    turns.unpersist()
