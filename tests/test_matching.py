@@ -1,9 +1,13 @@
 import math
+import random
+import re
 from collections import Counter
 
 from chatlens.operators import annotate as an
 from chatlens.operators import departments as dep
+from chatlens.operators import faqs as faq_module
 from chatlens.operators.faqs import match_faqs
+from tests.helpers import bag
 
 
 def test_faqs_match_as_by_brute_force(spark):
@@ -35,6 +39,24 @@ def test_faqs_match_as_by_brute_force(spark):
     assert {tuple(r) for r in got.collect()} == want and len(want) > 5
 
 
+def test_matching_faqs_moves_no_pairs(spark):
+    # Made-up texts for the test: all messages share a word with all entries, in groups of their own.
+    rng = random.Random(3)
+    said = [(str(i), 1, " ".join(["claim", *rng.choices(["storm", "letter", "refund", "crash", "phone", "photo"], k=4), f"item{chr(97 + i % 26)}"])) for i in range(300)]
+    faqs = [(str(i), f"{t} ", "", f"{t} x") for i, (_, _, t) in enumerate(said[:150] + said[:50])]
+    args = (spark.createDataFrame(said, "id string, turn_id int, chat string"),
+            spark.createDataFrame(faqs, "id string, question string, answer string, text string"), spark.createDataFrame([("the",)], "word string"))
+    whole = match_faqs(*args)
+    # Messages and entries never meet in a join by word.
+    assert not re.search(r"Join.*\bword#", whole._jdf.queryExecution().optimizedPlan().toString().split("FlatMapCoGroups")[0])
+    want = bag(whole.collect())
+    size, faq_module.GROUP_SIZE = faq_module.GROUP_SIZE, 30
+    try:
+        assert bag(match_faqs(*args).collect()) == want and len(want) == 900
+    finally:
+        faq_module.GROUP_SIZE = size
+
+
 def test_departments_are_learned_from_words(spark):
     # Made-up conversations for the test: each department has words of its own.
     rows = [(f"{d}{i}", None, [f" {d.upper()}", d][i % 2] if i else " ", "x", f"[User (A)]# {d}{i % 7} {d}{i % 5}") for d in ("claims", "sales") for i in range(60)]
