@@ -13,7 +13,7 @@ from chatlens.functions.text import clean_utf8
 from chatlens.operators.annotate import annotate_turns
 from chatlens.operators.transcripts import derive_agents
 from chatlens.operators.turns import annotatable_turns, split_turns
-from chatlens.plans.common import store
+from chatlens.plans.common import small_splits, store
 from chatlens.session import scratch_path
 from chatlens.sources.archives import unpack_archives
 from chatlens.sources.lines import parse_transcript_lines, read_lines
@@ -78,10 +78,11 @@ def build_relations(spark: SparkSession, root: str, transcripts: DataFrame, lexi
     """
     build = build or new_build()
     base = f"{root}/{build}"
-    transcripts = materialize(transcripts, f"{base}/transcripts", "do", spark)
-    materialize(derive_agents(transcripts), f"{base}/agents", "error", spark)
-    turns = materialize(split_turns(transcripts), f"{base}/turns", "error", spark)
-    materialize(annotate_turns(annotatable_turns(turns), lexicon, gazetteer), f"{base}/sentences", "error", spark)
+    with small_splits(spark):
+        transcripts = materialize(transcripts, f"{base}/transcripts", "do", spark)
+        materialize(derive_agents(transcripts), f"{base}/agents", "error", spark)
+        turns = materialize(split_turns(transcripts), f"{base}/turns", "error", spark)
+        materialize(annotate_turns(annotatable_turns(turns), lexicon, gazetteer), f"{base}/sentences", "error", spark)
     spark.createDataFrame([(build,)], "build string").write.mode("append").parquet(f"{root}/builds")
 
 
@@ -93,7 +94,8 @@ def new_build() -> str:
 def reload_relations(spark: SparkSession, root: str, lines: DataFrame, lexicon: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Replace all relations below ``root`` by those of a fresh export; returns the new turns."""
     build = new_build()
-    transcripts = load_transcripts_into(spark, lines, f"{root}/{build}")
+    with small_splits(spark):
+        transcripts = load_transcripts_into(spark, lines, f"{root}/{build}")
     build_relations(spark, root, transcripts, lexicon, gazetteer, build)
     return relation(spark, root, "turns")
 
@@ -117,7 +119,8 @@ def resume_relations(spark: SparkSession, root: str, transcripts: DataFrame, lex
             action, tables[name] = "kept", spark.read.parquet(done)
         else:
             done = beside(path)
-            action, tables[name] = "built", materialize(derive(tables.get(source)), done, "error", spark)
+            with small_splits(spark):
+                action, tables[name] = "built", materialize(derive(tables.get(source)), done, "error", spark)
         written[name] = done.removeprefix(path)
         rows.append((name, action, tables[name].count()))
     return spark.createDataFrame(rows, "relation string, action string, n_rows bigint")

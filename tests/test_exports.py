@@ -139,3 +139,20 @@ def test_do_builds_again_after_a_stopped_write(spark, scratch):
     df.limit(2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/t")
     assert sinks.materialize(df, f"{scratch}/t", "do").count() == 5
     assert sinks.materialize(spark.range(9), f"{scratch}/t", "do").count() == 5
+
+
+def test_relations_are_built_in_many_splits(spark, scratch):
+    """Many small files of made-up chats; one split or two more than cores would leave most cores idle at the end."""
+    schema = "id string, date timestamp, department string, agent string, chat string"
+    cores = spark.sparkContext.defaultParallelism
+    rows = [(ID, None, None, "Ana", f"[User (B)]# message {i} \n[Agent (C)]# answer {i}") for i in range(40 * cores)]
+    spark.createDataFrame(rows, schema).repartition(8 * cores).write.parquet(f"{scratch}/in")
+    lexicon, gazetteer = spark.createDataFrame([], "token string, pos string, lemma string"), spark.createDataFrame([], "phrase string, tag string")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        exports.build_relations(spark, f"{scratch}/out", spark.read.parquet(f"{scratch}/in"), lexicon, gazetteer)
+        turns = exports.relation(spark, f"{scratch}/out", "turns")
+        assert len(turns.inputFiles()) >= 4 * cores and turns.count() == 80 * cores
+        assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
